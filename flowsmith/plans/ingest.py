@@ -111,6 +111,7 @@ def ingest(
     force: bool = False,
     salt: int = DEFAULT_SALT,
     positions: bool = False,
+    read_back: bool = True,
 ) -> IngestResult:
     """Ingest ``days`` into ``store`` and return their union.
 
@@ -118,6 +119,7 @@ def ingest(
     a source keeps its stored data: 'kept'). Without ``force`` a stored day is
     'reused'; otherwise it is 'built' (or 'rebuilt' when forced) with ``salt``.
     A day listed twice is handled once. Raises ``ValueError`` for no days.
+    With ``read_back`` off, only the outcomes are returned (no flows, no counts).
     """
     requested = [d for d in dict.fromkeys(days or []) if d is not None]
     if not requested:
@@ -128,7 +130,9 @@ def ingest(
     to_build = [d for d in available if force or d not in stored]
     build_days(sources, pools, store, to_build, salt)
     stored_after = store.stored_days()
-    counts = {r["capture_day"]: r["flows"] for r in sources.flow_counts(available).collect()}
+    counts = {}
+    if read_back and available:
+        counts = {r["capture_day"]: r["flows"] for r in sources.flow_counts(available).collect()}
     outcomes = []
     for d in requested:
         form = forms.get(d)
@@ -145,10 +149,10 @@ def ingest(
                 status,
                 form,
                 int(after["draw_salt"]) if after and after["draw_salt"] is not None else None,
-                int(counts.get(d, 0)) if d in available else None,
+                int(counts.get(d, 0)) if d in available and read_back else None,
             )
         )
-    flows = store.read(requested, positions=positions)
+    flows = store.read(requested, positions=positions) if read_back else None
     return IngestResult(flows, outcomes, pools)
 
 
