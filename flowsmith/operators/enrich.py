@@ -63,7 +63,7 @@ def endpoint_columns(df: DataFrame, present: dict[str, bool] | None = None) -> D
 def assign_addresses(
     flows: DataFrame,
     pools: AddressPools,
-    day_sizes: DataFrame,
+    day_sizes: DataFrame | int,
     salt=42,
     row_id: str = "_rid",
     attack_col: str = "is_attack",
@@ -73,18 +73,22 @@ def assign_addresses(
     """Replace src_ip / dst_ip by draws from the pools.
 
     ``flows`` needs capture_day, the attack flag ``attack_col`` and a row id;
-    ``day_sizes`` gives (capture_day, private_slots) for every day present.
+    ``day_sizes`` gives (capture_day, private_slots) for every day present,
+    or one slot count for every day (as when days arrive as a stream).
     ``attack_sources`` draws attack src_ip from the malicious pool (an empty
     pool leaves the old value); ``mixed_endpoints`` draws every dst_ip and
     benign src_ip from the day's mixed pool. Other columns are untouched.
     """
     m, g = pools.malicious_size, pools.benign_size
-    n_days = day_sizes.count()
-    sized = flows.join(
-        lookup_side(day_sizes.select("capture_day", F.col("private_slots").alias("_p")), n_days),
-        "capture_day",
-        "left",
-    )
+    if isinstance(day_sizes, int):
+        sized = flows.withColumn("_p", F.lit(day_sizes).cast("long"))
+    else:
+        n_days = day_sizes.count()
+        sized = flows.join(
+            lookup_side(day_sizes.select("capture_day", F.col("private_slots").alias("_p")), n_days),
+            "capture_day",
+            "left",
+        )
     day, rid = F.col("capture_day"), F.col(row_id)
     attack = F.col(attack_col)
     mixed_n = F.lit(g) + F.coalesce(F.col("_p"), F.lit(0))
