@@ -40,17 +40,17 @@ def private_address(salt, day: Column, slot: Column) -> tuple[Column, Column]:
 
     The block is one of '10', '172', '192.168' with equal probability; free
     octets are uniform on 0..255 and the second octet of block 172 on 16..31.
-    The address is a pure function of (salt, day, slot), so a drawn slot never
+    One 64-bit hash of (salt, day, slot) supplies everything: disjoint bit
+    fields give the three octets and the high 32 bits pick the block. The
+    address is a pure function of (salt, day, slot), so a drawn slot never
     needs a lookup.
     """
-    net = F.pmod(keyed_hash(salt, "net", day, slot), F.lit(3))
-    o2 = F.pmod(keyed_hash(salt, "o2", day, slot), F.lit(256))
-    o3 = F.pmod(keyed_hash(salt, "o3", day, slot), F.lit(256)).cast("string")
-    o4 = F.pmod(keyed_hash(salt, "o4", day, slot), F.lit(256)).cast("string")
+    h = keyed_hash(salt, "private", day, slot)
+    net = F.pmod(F.shiftrightunsigned(h, 32), F.lit(3))
+    o2 = F.shiftright(h, 16).bitwiseAND(F.lit(255))
+    o3 = F.shiftright(h, 8).bitwiseAND(F.lit(255)).cast("string")
+    o4 = h.bitwiseAND(F.lit(255)).cast("string")
     block = F.when(net == 0, F.lit("10")).when(net == 1, F.lit("172")).otherwise(F.lit("192.168"))
-    address = (
-        F.when(net == 0, F.concat_ws(".", F.lit("10"), o2.cast("string"), o3, o4))
-        .when(net == 1, F.concat_ws(".", F.lit("172"), (F.lit(16) + F.pmod(o2, F.lit(16))).cast("string"), o3, o4))
-        .otherwise(F.concat_ws(".", F.lit("192.168"), o3, o4))
-    )
+    second = F.when(net == 0, o2.cast("string")).when(net == 1, (F.lit(16) + o2.bitwiseAND(F.lit(15))).cast("string"))
+    address = F.concat_ws(".", block, second, o3, o4)
     return block, address

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from flowsmith.functions import values as V
 from flowsmith.operators.numbering import number_within
-from flowsmith.session import col, lookup_side
+from flowsmith.session import col, lookup_side, materialize
 
 # The string a missing label becomes before encoding; it sorts before letters.
 MISSING_LABEL = "0"
@@ -89,7 +89,7 @@ def encode_labels(df: DataFrame, vocabulary: DataFrame, label: str = "label", vo
 
 def label_encode(df: DataFrame, label: str = "label") -> DataFrame:
     """Labels to their 0-based rank among the input's sorted distinct label strings."""
-    vocab = label_vocabulary(df, label).checkpoint(eager=True)
+    vocab = materialize(label_vocabulary(df, label), "label-vocabulary")
     return encode_labels(df, vocab, label)
 
 
@@ -201,7 +201,7 @@ def fit_preprocessor(df: DataFrame, label: str = "label", keep: tuple[str, ...]
             plans.append(ColumnPlan(f.name, i, "kept", f.dataType))
     vocabulary, n_vocab = None, 0
     if label in df.columns and label not in dropped:
-        vocabulary = label_vocabulary(df, label).checkpoint(eager=True)
+        vocabulary = materialize(label_vocabulary(df, label), "label-vocabulary")
         n_vocab = vocabulary.count()
     return PreprocessorModel(plans, vocabulary, n_vocab, label)
 

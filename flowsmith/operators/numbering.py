@@ -20,6 +20,7 @@ def number_within(
     order: str,
     out: str = "idx",
     rows_per_range: int = ROWS_PER_RANGE,
+    total: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the 0-based rank of ``order`` within ``group`` (values distinct per group).
 
@@ -28,9 +29,10 @@ def number_within(
     numbered by its own window and shifted by the row count of the ranges
     before it, so no task ever holds more than about ``rows_per_range`` rows.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     if total <= rows_per_range:
-        ranged = df.withColumn("_range", F.lit(0))
+        w = Window.partitionBy(group).orderBy(order)
+        return df.withColumn(out, (F.row_number().over(w) - 1).cast("long"))
     else:
         ranges = math.ceil(total / rows_per_range)
         fraction = min(1.0, ranges * 64 / total)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowsmith.functions import ipv4
 from flowsmith.functions.draws import private_address
 from flowsmith.operators.numbering import number_within
+from flowsmith import session
 from flowsmith.sources.feeds import feed_scan
 
 KINDS = ("malicious", "benign")
@@ -68,16 +69,9 @@ class AddressPools:
 
 
 def pool_members(feed_lines: DataFrame, registry: DataFrame, pinned: DataFrame) -> DataFrame:
-    """Distinct (kind, ip): feed addresses plus pinned addresses, with fallbacks.
-
-    A kind left with no address at all gets its single fallback address.
-    """
-    spark = feed_lines.sparkSession
+    """Distinct (kind, ip): addresses of counted feed lines plus pinned addresses, verbatim."""
     found = feed_addresses(feed_lines, registry).select("kind", "ip")
-    members = found.unionByName(pinned.select("kind", "ip")).where(F.col("kind").isin(*KINDS)).distinct()
-    fallback = spark.createDataFrame(list(ipv4.FALLBACK_ADDRESS.items()), "kind string, ip string")
-    missing = fallback.join(members.select("kind").distinct(), "kind", "left_anti")
-    return members.unionByName(missing)
+    return found.unionByName(pinned.select("kind", "ip")).where(F.col("kind").isin(*KINDS)).distinct()
 
 
 def build_pools(
@@ -85,16 +79,23 @@ def build_pools(
 ) -> AddressPools:
     """Number each kind's addresses 0..n-1 in code-point order.
 
-    The table is checkpointed to the shared folder when ``materialize`` is set:
-    every later draw joins against it, so it is computed once and survives the
-    loss of an executor.
+    A kind left with no address at all gets its single fallback address.
+    With ``materialize`` the distinct members and the numbered table are
+    written to the shared folder: every later draw joins against the
+    table, so it is computed once and survives the loss of an executor.
     """
-    numbered = number_within(pool_members(feed_lines, registry, pinned), "kind", "ip", "idx").select(
-        "kind", "idx", "ip"
-    )
+    spark = feed_lines.sparkSession
+    members = pool_members(feed_lines, registry, pinned)
+    if materialize:
+        members = session.materialize(members, "pool-members")
+    sizes = {r["kind"]: r["count"] for r in members.groupBy("kind").count().collect()}
+    missing = [(k, ip) for k, ip in ipv4.FALLBACK_ADDRESS.items() if not sizes.get(k)]
+    if missing:
+        members = members.unionByName(spark.createDataFrame(missing, "kind string, ip string"))
+        sizes.update({k: 1 for k, _ in missing})
+    numbered = number_within(members, "kind", "ip", "idx", total=sum(sizes.values())).select("kind", "idx", "ip")
     if materialize:
-        numbered = numbered.checkpoint(eager=True)
-    sizes = {r["kind"]: r["count"] for r in numbered.groupBy("kind").count().collect()}
+        numbered = session.materialize(numbered, "pools")
     return AddressPools(numbered, sizes)
 
 

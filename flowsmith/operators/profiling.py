@@ -40,25 +40,46 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     )
 
 
+def stacked_values(df: DataFrame) -> DataFrame:
+    """(column_name, value, missing): every cell as text, NaN folded to null and -0.0 to 0.0."""
+    cells = [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            V.fold_missing(col(f.name), f.dataType).cast("string").alias("value"),
+            V.is_missing(col(f.name), f.dataType).alias("missing"),
+        )
+        for f in df.schema.fields
+    ]
+    return df.select(F.inline(F.array(*cells)))
+
+
 def approx_column_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(column_name, approx_distinct) from HyperLogLog++ sketches, about ``rsd`` relative error.
 
-    Columns estimated below ``EXACT_RECOUNT_BELOW`` are recounted exactly in a
-    second aggregate over just those (low-cardinality, so cheap) columns.
+    Cells are unpivoted to (column, value) and one sketch is kept per column
+    name: a single small aggregate whatever the width of the table, combined
+    map-side before the shuffle. Columns estimated below
+    ``EXACT_RECOUNT_BELOW`` are recounted exactly (they are low-cardinality,
+    so the exact distinct is cheap).
     """
-    fields = list(df.schema.fields)
-    aggs = []
-    for i, f in enumerate(fields):
-        v = V.fold_missing(col(f.name), f.dataType)
-        aggs += [F.approx_count_distinct(v, rsd).alias(f"a{i}"), F.max(V.is_missing(col(f.name), f.dataType).cast("int")).alias(f"m{i}")]
-    first = df.agg(*aggs).first()
-    estimates = {f.name: first[f"a{i}"] + (first[f"m{i}"] or 0) for i, f in enumerate(fields)}
-    small = [(i, f) for i, f in enumerate(fields) if estimates[f.name] < EXACT_RECOUNT_BELOW]
+    cells = stacked_values(df)
+    estimates = {
+        r["column_name"]: (r["approx"], r["missing"])
+        for r in cells.groupBy("column_name")
+        .agg(F.approx_count_distinct("value", rsd).alias("approx"), F.max(F.col("missing").cast("int")).alias("missing"))
+        .collect()
+    }
+    small = [c for c, (a, m) in estimates.items() if a + (m or 0) < EXACT_RECOUNT_BELOW]
     if small:
-        exact = df.agg(*[F.count_distinct(V.fold_missing(col(f.name), f.dataType)).alias(f"d{i}") for i, f in small]).first()
-        for i, f in small:
-            estimates[f.name] = exact[f"d{i}"] + (first[f"m{i}"] or 0)
-    rows = [(f.name, int(estimates[f.name])) for f in fields]
+        exact = (
+            cells.where(F.col("column_name").isin(*small))
+            .groupBy("column_name")
+            .agg(F.count_distinct("value").alias("exact"))
+            .collect()
+        )
+        for r in exact:
+            estimates[r["column_name"]] = (r["exact"], estimates[r["column_name"]][1])
+    rows = [(f.name, int(estimates[f.name][0] + (estimates[f.name][1] or 0))) if f.name in estimates else (f.name, 0) for f in df.schema.fields]
     return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct long")
 
 

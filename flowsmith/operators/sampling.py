@@ -7,7 +7,7 @@ task holding ``n`` rows, so instead:
 1. count the rows (``N``); if ``N <= n`` the input is returned whole;
 2. keep candidates with ``u`` below a threshold chosen so that about
    ``n + 8 sqrt(n)`` rows pass (widened and retried in the rare case fewer
-   than ``n`` do), and checkpoint them;
+   than ``n`` do), and write them as a table in the shared folder;
 3. find the ``excess = candidates - n`` largest candidates (a small top-k)
    and drop every candidate at or above the smallest of them.
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsmith.functions.draws import uniform_unit
+from flowsmith.session import materialize
 
 
 def capped_sample(df: DataFrame, n: int | None, salt: int = 42, keys: tuple[str, ...] = ("_row_file", "_row_pos")) -> DataFrame:
@@ -41,7 +42,7 @@ def capped_sample(df: DataFrame, n: int | None, salt: int = 42, keys: tuple[str,
     spare = 8.0 * math.sqrt(n) + 64
     threshold = min(1.0, (n + spare) / total)
     while True:
-        candidates = scored.where(F.col("_u") < F.lit(threshold)).checkpoint(eager=True)
+        candidates = materialize(scored.where(F.col("_u") < F.lit(threshold)), "sample-candidates")
         found = candidates.count()
         if found >= n or threshold >= 1.0:
             break

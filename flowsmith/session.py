@@ -53,3 +53,14 @@ def lookup_side(small: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -
 def col(name: str) -> Column:
     """A column reference that is safe for names with dots or spaces."""
     return F.col(f"`{name}`")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and return a scan of it.
+
+    Cuts the lineage (a lost executor re-reads the table instead of
+    recomputing it) and, unlike ``checkpoint()``, computes ``df`` only once.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -147,17 +147,37 @@ class DayStore:
     def read(self, days: list[str] | None = None, positions: bool = False) -> DataFrame | None:
         """Rows of stored days (all, or those listed): capture_day, traffic_class, data columns.
 
-        Days that are not stored are left out. Days written with different
-        columns are aligned by name (see ``union_by_name``).
+        Days that are not stored are left out. All days written by one run are
+        read by a single scan; runs written with different columns are
+        aligned by name (see ``union_by_name``).
         """
         stored = self.stored_days()
         wanted = sorted(stored) if days is None else [d for d in dict.fromkeys(days) if d in stored]
-        frames = [self.read_day(d, stored[d]["run_id"], positions) for d in wanted]
+        by_run: dict[str, list[str]] = {}
+        for d in wanted:
+            by_run.setdefault(stored[d]["run_id"], []).append(d)
+        frames = [self.read_run(run_id, run_days, positions) for run_id, run_days in sorted(by_run.items())]
         if not frames:
             return None
         from flowsmith.sources.days import union_by_name
 
-        return union_by_name(frames)
+        return frames[0] if len(frames) == 1 else union_by_name(frames)
+
+    def read_run(self, run_id: str, days: list[str], positions: bool = False) -> DataFrame:
+        """Days of one run in one scan; partition values typed as strings."""
+        base = self.run_path(run_id)
+        paths = [self.day_path(run_id, d) for d in days]
+        sample = self.spark.read.parquet(paths[0])
+        data_fields = [f for f in sample.schema.fields if f.name != "traffic_class"]
+        schema = T.StructType(
+            data_fields
+            + [T.StructField("capture_day", T.StringType()), T.StructField("traffic_class", T.StringType())]
+        )
+        scan = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        if positions:
+            scan = with_row_position(scan)
+        extra = [c for c in scan.columns if c.startswith("_r")] if positions else []
+        return scan.select("capture_day", "traffic_class", *[f.name for f in data_fields], *extra)
 
     # -- export ----------------------------------------------------------------
     def export_csv(self, out_dir: str, days: list[str] | None = None) -> list[dict]:
