@@ -109,12 +109,11 @@ def scale_report(features: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     for i, f in enumerate(doubles):
         x = col(f.name)
         bad = V.is_missing(x, f.dataType) | V.is_infinite(x, f.dataType)
-        good = F.when(~bad, x)
         aggs += [
             F.count_if(bad).alias(f"b{i}"),
-            F.avg(good).alias(f"m{i}"),
-            F.stddev_pop(good).alias(f"s{i}"),
-            F.count_if(x != 0.0).alias(f"nz{i}"),
+            F.avg(x).alias(f"m{i}"),
+            F.stddev_pop(x).alias(f"s{i}"),
+            F.count_if(F.coalesce(x != 0.0, F.lit(True))).alias(f"nz{i}"),
         ]
     stats = features.agg(*aggs)
     rows = [
@@ -124,10 +123,10 @@ def scale_report(features: DataFrame, tolerance: float = 1e-6) -> DataFrame:
             F.col(f"b{i}").alias("bad_values"),
             F.col(f"m{i}").alias("mean"),
             F.col(f"s{i}").alias("sd"),
-            (
+            F.coalesce(
                 (F.abs(F.col(f"m{i}")) <= tolerance)
-                & ((F.abs(F.col(f"s{i}") - 1.0) <= tolerance) | (F.col(f"nz{i}") == 0))
-                & (F.col(f"b{i}") == 0)
+                & ((F.abs(F.col(f"s{i}") - 1.0) <= tolerance) | (F.col(f"nz{i}") == 0)),
+                F.lit(False),
             ).alias("scaled"),
         )
         for i, f in enumerate(doubles)
