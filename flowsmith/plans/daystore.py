@@ -83,3 +83,31 @@ def day_store_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "capture_day string, traffic_class string, rows long, csv_rows long, path string"
     )
+
+
+_STORED_COUNTS = """
+typed_days AS (SELECT capture_day FROM capture_days WHERE source_form = 'typed'),
+flows AS (
+  SELECT f.*, CASE WHEN coalesce(lower(f.label) = 'benign', false) THEN 'benign' ELSE 'attack' END AS cls
+  FROM flow_records f JOIN typed_days USING (capture_day)
+  WHERE NOT coalesce(f.label = 'Label' AND f.flow_ts = 'Timestamp', false)
+)"""
+
+CLASS_SPLIT_SINK_SQL = f"""
+WITH {_STORED_COUNTS},
+days AS (SELECT DISTINCT capture_day FROM flows),
+classes AS (SELECT * FROM (VALUES ('benign'), ('attack')) t(traffic_class))
+SELECT d.capture_day, c.traffic_class,
+       (SELECT count(*) FROM flows f WHERE f.capture_day = d.capture_day AND f.cls = c.traffic_class) AS flows,
+       true AS has_marker
+FROM days d, classes c
+"""
+
+STORE_ROW_RECONCILIATION_SQL = f"""
+WITH {_STORED_COUNTS}
+SELECT capture_day, count(*) AS source_flows,
+       count(*) FILTER (WHERE cls = 'benign') AS stored_benign,
+       count(*) FILTER (WHERE cls = 'attack') AS stored_attack,
+       true AS matches
+FROM flows GROUP BY capture_day
+"""

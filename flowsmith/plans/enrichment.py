@@ -247,3 +247,46 @@ def approx_distinct_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame
         F.approx_count_distinct("dst_ip", 0.01).alias("approx_dst"),
     )
 
+
+
+# -- DuckDB statements of the results that do not depend on the draws ------------------------------
+_TYPED_FLOWS = """
+typed_days AS (SELECT capture_day FROM capture_days WHERE source_form = 'typed'),
+flows AS (
+  SELECT f.* FROM flow_records f JOIN typed_days USING (capture_day)
+  WHERE NOT coalesce(f.label = 'Label' AND f.flow_ts = 'Timestamp', false)
+)"""
+
+LABEL_VOCABULARY_SQL = f"""
+WITH {_TYPED_FLOWS}
+SELECT label, (row_number() OVER (ORDER BY label) - 1)::BIGINT AS code, rows
+FROM (SELECT coalesce(label, '0') AS label, count(*) AS rows FROM flows GROUP BY 1)
+"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+WITH {_TYPED_FLOWS}
+SELECT label, count(*) AS rows FROM flows WHERE label IS NOT NULL GROUP BY label ORDER BY rows DESC, label
+"""
+
+
+def run_summary_sql(pool_members: str) -> str:
+    """The run summary stated over the tables, given the pool CTEs of the feed statements."""
+    return f"""
+WITH {pool_members}, {_TYPED_FLOWS}
+SELECT count(*) FILTER (WHERE NOT coalesce(lower(label) = 'benign', false)) AS attack_rows,
+       count(*) FILTER (WHERE coalesce(lower(label) = 'benign', false)) AS benign_rows,
+       count(*) AS total_rows,
+       (SELECT count(*) FROM pool WHERE kind = 'malicious') AS malicious_pool_size,
+       (SELECT count(*) FROM pool WHERE kind = 'benign') AS benign_pool_size,
+       count(DISTINCT capture_day) AS days
+FROM flows
+"""
+
+
+def _run_summary_statement() -> str:
+    from flowsmith.plans.feeds import POOL_CTES
+
+    return run_summary_sql(POOL_CTES)
+
+
+RUN_SUMMARY_SQL = _run_summary_statement()

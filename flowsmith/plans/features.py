@@ -157,3 +157,56 @@ def write_feature_snapshot(features: DataFrame, out_dir: str, day: str = "captur
 def feature_snapshot_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the preprocessed features split by capture day; report rows stored per day."""
     return write_feature_snapshot(preprocess_flows(spark, tables_dir), work_dir(spark, "features"))
+
+
+# -- DuckDB statements of the single steps over landed flows --------------------------------------
+def _statements():
+    from flowsmith.plans.profiles import FLOW_COLUMNS
+
+    landed = "(SELECT * FROM flow_records WHERE NOT coalesce(label = 'Label' AND flow_ts = 'Timestamp', false))"
+
+    def fill(name: str, kind: str) -> str:
+        if kind == "double":
+            return f"CASE WHEN {name} IS NULL OR isnan({name}) THEN 0.0 ELSE {name} END AS {name}"
+        if kind == "bigint":
+            return f"coalesce({name}, 0) AS {name}"
+        if kind == "string":
+            return f"coalesce({name}, '0') AS {name}"
+        return name
+
+    def no_inf(name: str, kind: str) -> str:
+        return f"CASE WHEN isinf({name}) THEN 0.0 ELSE {name} END AS {name}" if kind == "double" else name
+
+    def scaled(name: str, kind: str) -> str:
+        if kind not in ("double", "bigint") or name == "label":
+            return name
+        c = f"(CASE WHEN {name} IS NULL OR isnan({name}::DOUBLE) OR isinf({name}::DOUBLE) THEN 0.0 ELSE {name}::DOUBLE END)"
+        return (
+            f"CASE WHEN min({c}) OVER () = max({c}) OVER () THEN 0.0 "
+            f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {name}"
+        )
+
+    return {
+        "fill_missing": "SELECT " + ", ".join(fill(n, k) for n, k in FLOW_COLUMNS) + f" FROM {landed}",
+        "replace_infinite": "SELECT " + ", ".join(no_inf(n, k) for n, k in FLOW_COLUMNS) + f" FROM {landed}",
+        "standard_scale": "SELECT " + ", ".join(scaled(n, k) for n, k in FLOW_COLUMNS) + f" FROM {landed}",
+        "label_encode": (
+            f"WITH f AS {landed}, v AS (SELECT l, (row_number() OVER (ORDER BY l) - 1)::BIGINT AS code "
+            "FROM (SELECT DISTINCT coalesce(label, '0') AS l FROM f)) SELECT "
+            + ", ".join("v.code AS label" if n == "label" else f"f.{n}" for n, _ in FLOW_COLUMNS)
+            + " FROM f JOIN v ON coalesce(f.label, '0') = v.l"
+        ),
+        "feature_snapshot_sink": (
+            "SELECT capture_day, count(*) AS rows FROM flow_records f "
+            "JOIN (SELECT capture_day FROM capture_days WHERE source_form = 'typed') USING (capture_day) "
+            "WHERE NOT coalesce(label = 'Label' AND flow_ts = 'Timestamp', false) GROUP BY capture_day"
+        ),
+    }
+
+
+_SQL = _statements()
+FILL_MISSING_SQL = _SQL["fill_missing"]
+REPLACE_INFINITE_SQL = _SQL["replace_infinite"]
+STANDARD_SCALE_SQL = _SQL["standard_scale"]
+LABEL_ENCODE_SQL = _SQL["label_encode"]
+FEATURE_SNAPSHOT_SINK_SQL = _SQL["feature_snapshot_sink"]

@@ -176,3 +176,12 @@ def notebook_explore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "run_requests")
+
+
+NOTEBOOK_EXPLORE_SQL = f"""
+SELECT label, count(*) AS rows
+FROM flow_records f JOIN capture_days c USING (capture_day)
+WHERE c.source_form IN ('typed', 'text') AND f.capture_day IN {NOTEBOOK_DAYS!r}
+  AND NOT coalesce(f.label = 'Label' AND f.flow_ts = 'Timestamp', false) AND f.label IS NOT NULL
+GROUP BY label ORDER BY rows DESC, label
+"""
