@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsmith.functions import ipv4
 from flowsmith.functions.labels import drop_header_residue
-from flowsmith.operators.enrich import assign_addresses, class_split, flag_attacks, with_traffic_class
+from flowsmith.operators.enrich import assign_addresses, flag_attacks, with_traffic_class
 from flowsmith.operators.pools import mixed_pool, private_addresses, private_slot_counts
 from flowsmith.operators.sampling import capped_sample
 from flowsmith.plans.ingest import (
@@ -55,10 +55,7 @@ def attack_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed flows (residue removed) tagged 'benign' or 'attack'; classes disjoint and covering."""
-    benign, attack = class_split(_landed_flows(spark, tables_dir))
-    return benign.withColumn("traffic_class", F.lit("benign")).unionByName(
-        attack.withColumn("traffic_class", F.lit("attack"))
-    )
+    return with_traffic_class(_landed_flows(spark, tables_dir))
 
 
 # -- address assignment -----------------------------------------------------------------
@@ -174,6 +171,7 @@ def mixed_draw_public_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(d, g / (g + min(10_000, n))) for d, n in flows.items() if n is not None],
         "capture_day string, expected_share double",
     )
+    # One row per requested day, built from the catalog-sized outcome list.
     return per_day.join(F.broadcast(sizes), "capture_day", "left").select(
         "capture_day",
         "mixed_draws",

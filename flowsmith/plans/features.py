@@ -11,7 +11,7 @@ from flowsmith.operators import features as feat
 from flowsmith.operators.sampling import capped_sample
 from flowsmith.plans.enrichment import ingest_typed_days
 from flowsmith.plans.ingest import DEFAULT_SALT
-from flowsmith.session import col, work_dir
+from flowsmith.session import col, lookup_side, work_dir
 from flowsmith.sources.tables import ROW_FILE, ROW_ID, ROW_POS, read_flow_records
 
 # Row cap of the command-line run.
@@ -92,7 +92,7 @@ def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     flows = _features_input(spark, tables_dir)
     model = feat.fit_preprocessor(flows)
     features = model.transform(flows)
-    vocab = F.broadcast(model.vocabulary.select(F.col("code"), F.col("label").alias("_decoded")))
+    vocab = lookup_side(model.vocabulary.select(F.col("code"), F.col("label").alias("_decoded")), model.vocabulary_rows)
     return features.select(F.col("label").alias("code")).join(vocab, "code", "left").select(
         "code", F.col("_decoded").alias("label")
     )

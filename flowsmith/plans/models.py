@@ -52,6 +52,7 @@ def attack_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     predicted = pred.groupBy(F.col("prediction").alias("code")).agg(F.count("*").alias("predicted_rows"))
     train_rows = indexed.where(~odd_landing()).groupBy(F.col("_y").alias("code")).agg(F.count("*").alias("train_rows"))
     accuracy = pred.agg((F.count_if(F.col("_y") == F.col("prediction")) / F.count("*")).alias("a")).first()["a"]
+    # One row per class name the indexer already holds on the driver.
     return (
         F.broadcast(code_names)
         .join(train_rows, "code", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsmith.operators.pools import KINDS, drop_skipped_lines, extract_ipv4
+from flowsmith.session import lookup_side
 from flowsmith.sources.feeds import enabled_feeds
 from flowsmith.streaming.common import landing_stream, latest_snapshot, run_to_end, snapshot_writer
 
@@ -25,7 +26,8 @@ def pool_stream(
     address, so the result does not depend on arrival order. Pinned addresses
     are merged in at read time (first_line_no null, sightings 0 if only pinned).
     """
-    lines = landing_stream(spark, source).join(F.broadcast(enabled_feeds(registry)), "feed_name", "inner")
+    feeds = enabled_feeds(registry)
+    lines = landing_stream(spark, source).join(lookup_side(feeds, feeds.count()), "feed_name", "inner")
     found = extract_ipv4(drop_skipped_lines(lines), "line", ["kind", "feed_name", "line_no"])
     state = found.groupBy("kind", "ip").agg(
         F.min("line_no").alias("first_line_no"), F.count("*").alias("sightings")
