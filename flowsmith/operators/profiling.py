@@ -21,23 +21,21 @@ def _long_form(one_row: DataFrame, structs: list) -> DataFrame:
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
-    """(column_name, n_distinct): distinct non-missing values plus one if any null or NaN."""
-    fields = list(df.schema.fields)
-    aggs = []
-    for i, f in enumerate(fields):
-        v = V.fold_missing(col(f.name), f.dataType)
-        aggs += [F.count_distinct(v).alias(f"d{i}"), F.max(V.is_missing(col(f.name), f.dataType).cast("int")).alias(f"m{i}")]
-    stats = df.agg(*aggs)
-    return _long_form(
-        stats,
-        [
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                (F.col(f"d{i}") + F.coalesce(F.col(f"m{i}"), F.lit(0))).cast("long").alias("n_distinct"),
-            )
-            for i, f in enumerate(fields)
-        ],
-    )
+    """(column_name, n_distinct): distinct non-missing values plus one if any null or NaN.
+
+    Cells are unpivoted to (column, value) so one distinct aggregate grouped by
+    column name serves every column, instead of one ``Expand`` copy of each row
+    per column. Equal values collapse in the map-side partial aggregate.
+    """
+    counts = {
+        r["column_name"]: r["n"]
+        for r in stacked_values(df)
+        .groupBy("column_name")
+        .agg((F.count_distinct("value") + F.coalesce(F.max(F.col("missing").cast("int")), F.lit(0))).alias("n"))
+        .collect()
+    }
+    rows = [(f.name, int(counts.get(f.name, 0))) for f in df.schema.fields]
+    return df.sparkSession.createDataFrame(rows, "column_name string, n_distinct long")
 
 
 def stacked_values(df: DataFrame) -> DataFrame:
