@@ -67,10 +67,13 @@ class DayStore:
     def markers(self) -> DataFrame:
         try:
             return self.spark.read.schema(MARKER_SCHEMA).parquet(self.markers_path)
-        except Exception as exc:  # the store is new: no marker written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], MARKER_SCHEMA)
-            raise
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        # A new store: start its marker log empty so later reads find it.
+        empty = self.spark.createDataFrame([], MARKER_SCHEMA)
+        self.record_markers(empty)
+        return empty
 
     def record_markers(self, markers: DataFrame) -> None:
         """Append completion markers (columns of ``MARKER_SCHEMA``)."""
