@@ -39,6 +39,7 @@ class IngestResult:
     flows: DataFrame | None
     outcomes: list[DayOutcome] = field(default_factory=list)
     pools: AddressPools | None = None
+    flow_counts: dict[str, int] = field(default_factory=dict)
 
     def outcome_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(o.capture_day, o.status, o.source_form, o.draw_salt, o.flows) for o in self.outcomes]
@@ -79,6 +80,12 @@ def enrich(
     return ordered.select("capture_day", "traffic_class", "src_ip", "dst_ip", *[F.col(f"`{c}`") for c in data])
 
 
+def day_sizes_frame(spark: SparkSession, flows_per_day: dict[str, int], private_cap: int | None = 10_000) -> DataFrame:
+    """(capture_day, flows, private_slots) from counts already collected (one row per day)."""
+    rows = [(d, int(n), int(n if private_cap is None else min(private_cap, n))) for d, n in flows_per_day.items()]
+    return spark.createDataFrame(rows, "capture_day string, flows long, private_slots long")
+
+
 def build_days(
     sources: FlowSources,
     pools: AddressPools,
@@ -86,18 +93,25 @@ def build_days(
     days: list[str],
     salt: int,
     private_cap: int | None = 10_000,
+    flows_per_day: dict[str, int] | None = None,
 ) -> dict[tuple[str, str], int]:
-    """Enrich and store ``days``; one write job per source form."""
+    """Enrich and store ``days``; one write job per source form.
+
+    ``flows_per_day`` may pass flow counts already collected, saving a scan.
+    """
+    spark = sources.catalog.sparkSession
     forms = sources.forms()
+    if flows_per_day is None:
+        flows_per_day = {r["capture_day"]: r["flows"] for r in sources.flow_counts(days).collect()}
     written: dict[tuple[str, str], int] = {}
     typed_days = [d for d in days if forms.get(d) == TYPED]
     text_days = [d for d in days if forms.get(d) == TEXT]
     if typed_days:
-        sizes = private_slot_counts(sources.flow_counts(typed_days), private_cap)
+        sizes = day_sizes_frame(spark, {d: flows_per_day.get(d, 0) for d in typed_days}, private_cap)
         flows = sources.typed_flows(typed_days)
         written.update(store.write_days(enrich(flows, pools, sizes, salt), typed_days, salt))
     if text_days:
-        sizes = private_slot_counts(sources.flow_counts(text_days), private_cap)
+        sizes = day_sizes_frame(spark, {d: flows_per_day.get(d, 0) for d in text_days}, private_cap)
         flows = sources.parsed_text(text_days).flows(row_id=True)
         written.update(store.write_days(enrich(flows, pools, sizes, salt), text_days, salt))
     return written
@@ -128,11 +142,11 @@ def ingest(
     stored = store.stored_days()
     available = [d for d in requested if forms.get(d) in (TYPED, TEXT)]
     to_build = [d for d in available if force or d not in stored]
-    build_days(sources, pools, store, to_build, salt)
-    stored_after = store.stored_days()
-    counts = {}
-    if read_back and available:
+    counts: dict[str, int] = {}
+    if available and (to_build or read_back):
         counts = {r["capture_day"]: r["flows"] for r in sources.flow_counts(available).collect()}
+    build_days(sources, pools, store, to_build, salt, flows_per_day=counts)
+    stored_after = store.stored_days() if to_build else stored
     outcomes = []
     for d in requested:
         form = forms.get(d)
@@ -152,8 +166,8 @@ def ingest(
                 int(counts.get(d, 0)) if d in available and read_back else None,
             )
         )
-    flows = store.read(requested, positions=positions) if read_back else None
-    return IngestResult(flows, outcomes, pools)
+    flows = store.read(requested, positions=positions, stored=stored_after) if read_back else None
+    return IngestResult(flows, outcomes, pools, counts)
 
 
 def typed_days(sources: FlowSources) -> list[str]:

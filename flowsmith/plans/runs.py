@@ -32,7 +32,10 @@ def incremental_load(
     days = sorted(sources.forms())
     result = ingest(sources, pools, store, days, force=False, salt=salt, read_back=False)
     available = [o.capture_day for o in result.outcomes if o.status != "skipped"]
-    counts = {r["capture_day"]: r["flows"] for r in sources.flow_counts(available).collect()}
+    counts = dict(result.flow_counts)
+    missing = [d for d in available if d not in counts]
+    if missing:
+        counts.update({r["capture_day"]: r["flows"] for r in sources.flow_counts(missing).collect()})
     rows = [
         (o.capture_day, o.status, o.draw_salt if o.status != "skipped" else None,
          counts.get(o.capture_day, 0) if o.status != "skipped" else None)

@@ -67,10 +67,15 @@ class FlowSources:
     catalog: DataFrame
     typed: DataFrame | None = None
     text: DataFrame | None = None
+    _forms: dict | None = None
 
     def forms(self) -> dict[str, str]:
-        """capture_day -> source_form (catalog-sized)."""
-        return {r["capture_day"]: r["source_form"] for r in self.catalog.select("capture_day", "source_form").collect()}
+        """capture_day -> source_form (catalog-sized, read once)."""
+        if self._forms is None:
+            self._forms = {
+                r["capture_day"]: r["source_form"] for r in self.catalog.select("capture_day", "source_form").collect()
+            }
+        return self._forms
 
     def typed_flows(self, days: list[str]) -> DataFrame:
         """Landed rows of ``days``, header residue removed, repeats kept."""

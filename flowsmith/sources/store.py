@@ -147,14 +147,17 @@ class DayStore:
         data = [c for c in scan.columns if c != "traffic_class"]
         return scan.select(F.lit(day).alias("capture_day"), "traffic_class", *data)
 
-    def read(self, days: list[str] | None = None, positions: bool = False) -> DataFrame | None:
+    def read(
+        self, days: list[str] | None = None, positions: bool = False, stored: dict[str, dict] | None = None
+    ) -> DataFrame | None:
         """Rows of stored days (all, or those listed): capture_day, traffic_class, data columns.
 
         Days that are not stored are left out. All days written by one run are
         read by a single scan; runs written with different columns are
-        aligned by name (see ``union_by_name``).
+        aligned by name (see ``union_by_name``). ``stored`` may pass the
+        current runs when the caller has just read them.
         """
-        stored = self.stored_days()
+        stored = self.stored_days() if stored is None else stored
         wanted = sorted(stored) if days is None else [d for d in dict.fromkeys(days) if d in stored]
         by_run: dict[str, list[str]] = {}
         for d in wanted:
