@@ -17,22 +17,17 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, from ``spark.checkpoint.dir``.
 
-    On a local master with no such setting a private temporary folder is made
-    and registered; on a cluster the setting is required, because a
-    machine-local folder is not visible to other executors.
+    Falls back to a checkpoint folder registered on the context. On a local
+    master with neither, a private temporary folder is made and registered;
+    on a cluster a shared setting is required, because a machine-local folder
+    is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a folder shared by the cluster"
-            )
-        root = tempfile.mkdtemp(prefix="flowsmith-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowsmith-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
