@@ -29,19 +29,15 @@ def _fields(df: DataFrame) -> list[T.StructField]:
 
 
 # -- constant columns ------------------------------------------------------------------
-def constant_columns(df: DataFrame) -> list[str]:
-    """Columns with at most one distinct value, null and NaN together counting as one.
-
-    Uses count, min and max per column in one aggregate (no distinct counts):
-    after folding NaN to null a column is constant if it is all missing, or
-    if it has no missing value and its min equals its max.
-    """
-    fields = _fields(df)
+def _constant_aggs(fields: list[T.StructField]) -> list:
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, f in enumerate(fields):
         v = V.fold_missing(col(f.name), f.dataType)
         aggs += [F.count(v).alias(f"c{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    r = df.agg(*aggs).first()
+    return aggs
+
+
+def _constants_from(r, fields: list[T.StructField]) -> list[str]:
     n = r["__n"]
     out = []
     for i, f in enumerate(fields):
@@ -51,6 +47,17 @@ def constant_columns(df: DataFrame) -> list[str]:
     return out
 
 
+def constant_columns(df: DataFrame) -> list[str]:
+    """Columns with at most one distinct value, null and NaN together counting as one.
+
+    Uses count, min and max per column in one aggregate (no distinct counts):
+    after folding NaN to null a column is constant if it is all missing, or
+    if it has no missing value and its min equals its max.
+    """
+    fields = _fields(df)
+    return _constants_from(df.agg(*_constant_aggs(fields)).first(), fields)
+
+
 def drop_constant_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Drop every constant column except those listed in ``keep``."""
     drop = [c for c in constant_columns(df) if c not in keep]
@@ -111,20 +118,24 @@ def standard_scale(df: DataFrame, exclude: tuple[str, ...] = ("label",)) -> Data
     return df.select(*out)
 
 
-def _moments(df: DataFrame, numeric: list[T.StructField]) -> dict[str, tuple[float, float]]:
-    if not numeric:
-        return {}
+def _moment_aggs(numeric: list[T.StructField]) -> list:
     aggs = []
     for i, f in enumerate(numeric):
         x = V.cleaned_number(col(f.name), f.dataType)
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    r = df.agg(*aggs).first()
+        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"), F.min(x).alias(f"mlo{i}"), F.max(x).alias(f"mhi{i}")]
+    return aggs
+
+
+def _moments(df: DataFrame, numeric: list[T.StructField]) -> dict[str, tuple[float, float]]:
+    if not numeric:
+        return {}
+    r = df.agg(*_moment_aggs(numeric)).first()
     return {f.name: _stat(r, i) for i, f in enumerate(numeric)}
 
 
 def _stat(r, i: int) -> tuple[float, float]:
     mean, sd = r[f"m{i}"], r[f"s{i}"]
-    if mean is None or r[f"lo{i}"] == r[f"hi{i}"]:
+    if mean is None or r[f"mlo{i}"] == r[f"mhi{i}"]:
         return (mean if mean is not None else 0.0, 0.0)
     return (mean, sd or 0.0)
 
@@ -185,9 +196,12 @@ def fit_preprocessor(df: DataFrame, label: str = "label", keep: tuple[str, ...]
     +/-Infinity counted as 0.
     """
     fields = _fields(df)
-    dropped = set(c for c in constant_columns(df) if c not in keep)
-    numeric = [f for f in fields if f.name not in dropped and f.name != label and V.is_numeric(f.dataType)]
-    stats = _moments(df, numeric)
+    # One pass: the constant test of every column and the moments of every
+    # numeric column; moments of columns that turn out constant are unused.
+    numeric_all = [f for f in fields if f.name != label and V.is_numeric(f.dataType)]
+    r = df.agg(*_constant_aggs(fields), *_moment_aggs(numeric_all)).first()
+    dropped = set(c for c in _constants_from(r, fields) if c not in keep)
+    stats = {f.name: _stat(r, i) for i, f in enumerate(numeric_all) if f.name not in dropped}
     plans = []
     for i, f in enumerate(fields):
         if f.name in dropped:

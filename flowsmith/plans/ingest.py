@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowsmith.functions.labels import is_attack, traffic_class
 from flowsmith.operators.enrich import assign_addresses, endpoint_columns
-from flowsmith.operators.pools import AddressPools, build_pools, private_slot_counts
+from flowsmith.operators.pools import AddressPools, build_pools
 from flowsmith.sources.days import TEXT, TYPED, FlowSources
 from flowsmith.sources.store import DayStore
 from flowsmith.sources.tables import read_flow_records, read_table
