@@ -95,12 +95,14 @@ flows AS (
 
 CLASS_SPLIT_SINK_SQL = f"""
 WITH {_STORED_COUNTS},
-days AS (SELECT DISTINCT capture_day FROM flows),
-classes AS (SELECT * FROM (VALUES ('benign'), ('attack')) t(traffic_class))
-SELECT d.capture_day, c.traffic_class,
-       (SELECT count(*) FROM flows f WHERE f.capture_day = d.capture_day AND f.cls = c.traffic_class) AS flows,
-       true AS has_marker
-FROM days d, classes c
+per_class AS (
+  SELECT DISTINCT capture_day, 'benign' AS traffic_class FROM flows
+  UNION ALL
+  SELECT DISTINCT capture_day, 'attack' AS traffic_class FROM flows
+),
+counts AS (SELECT capture_day, cls AS traffic_class, count(*) AS flows FROM flows GROUP BY 1, 2)
+SELECT p.capture_day, p.traffic_class, coalesce(c.flows, 0)::BIGINT AS flows, true AS has_marker
+FROM per_class p LEFT JOIN counts c USING (capture_day, traffic_class)
 """
 
 STORE_ROW_RECONCILIATION_SQL = f"""
