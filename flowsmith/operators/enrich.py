@@ -63,7 +63,7 @@ def endpoint_columns(df: DataFrame, present: dict[str, bool] | None = None) -> D
 def assign_addresses(
     flows: DataFrame,
     pools: AddressPools,
-    day_sizes: DataFrame | int,
+    day_sizes: DataFrame | dict[str, int] | int,
     salt=42,
     row_id: str = "_rid",
     attack_col: str = "is_attack",
@@ -73,8 +73,9 @@ def assign_addresses(
     """Replace src_ip / dst_ip by draws from the pools.
 
     ``flows`` needs capture_day, the attack flag ``attack_col`` and a row id;
-    ``day_sizes`` gives (capture_day, private_slots) for every day present,
-    or one slot count for every day (as when days arrive as a stream).
+    ``day_sizes`` gives (capture_day, private_slots) for every day present
+    (a DataFrame, or a day -> slots map), or one slot count for every day
+    (as when days arrive as a stream).
     ``attack_sources`` draws attack src_ip from the malicious pool (an empty
     pool leaves the old value); ``mixed_endpoints`` draws every dst_ip and
     benign src_ip from the day's mixed pool. Other columns are untouched.
@@ -82,6 +83,10 @@ def assign_addresses(
     m, g = pools.malicious_size, pools.benign_size
     if isinstance(day_sizes, int):
         sized = flows.withColumn("_p", F.lit(day_sizes).cast("long"))
+    elif isinstance(day_sizes, dict):
+        # Catalog-sized: one entry per day, looked up without a join.
+        slots = F.create_map(*[x for d, n in sorted(day_sizes.items()) for x in (F.lit(d), F.lit(int(n)).cast("long"))])
+        sized = flows.withColumn("_p", slots[F.col("capture_day")] if day_sizes else F.lit(0).cast("long"))
     else:
         n_days = day_sizes.count()
         sized = flows.join(

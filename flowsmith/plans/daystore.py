@@ -14,7 +14,7 @@ from flowsmith.sources.tables import read_flow_records
 
 def _ingest_into_new_store(spark: SparkSession, tables_dir: str) -> tuple[DayStore, IngestResult]:
     sources = load_sources(spark, tables_dir)
-    store = DayStore(spark, work_dir(spark, "day-store"))
+    store = DayStore(spark, work_dir(spark, "day-store"), new=True)
     return store, ingest(sources, load_pools(spark, tables_dir), store, typed_days(sources))
 
 

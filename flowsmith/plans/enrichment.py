@@ -35,7 +35,7 @@ def ingest_typed_days(
     """Ingest every typed catalog day into a new, empty day store."""
     sources = load_sources(spark, tables_dir)
     pools = load_pools(spark, tables_dir)
-    store = DayStore(spark, work_dir(spark, "day-store"))
+    store = DayStore(spark, work_dir(spark, "day-store"), new=True)
     return ingest(sources, pools, store, typed_days(sources), salt=salt, positions=positions)
 
 

@@ -65,7 +65,7 @@ def load_pools(spark: SparkSession, tables_dir: str) -> AddressPools:
 
 
 def enrich(
-    flows: DataFrame, pools: AddressPools, day_sizes: DataFrame, salt: int, row_id: str = "_rid"
+    flows: DataFrame, pools: AddressPools, day_sizes: DataFrame | dict[str, int], salt: int, row_id: str = "_rid"
 ) -> DataFrame:
     """Classify and address flows: capture_day, traffic_class, src_ip, dst_ip, other columns.
 
@@ -80,12 +80,6 @@ def enrich(
     return ordered.select("capture_day", "traffic_class", "src_ip", "dst_ip", *[F.col(f"`{c}`") for c in data])
 
 
-def day_sizes_frame(spark: SparkSession, flows_per_day: dict[str, int], private_cap: int | None = 10_000) -> DataFrame:
-    """(capture_day, flows, private_slots) from counts already collected (one row per day)."""
-    rows = [(d, int(n), int(n if private_cap is None else min(private_cap, n))) for d, n in flows_per_day.items()]
-    return spark.createDataFrame(rows, "capture_day string, flows long, private_slots long")
-
-
 def build_days(
     sources: FlowSources,
     pools: AddressPools,
@@ -99,21 +93,22 @@ def build_days(
 
     ``flows_per_day`` may pass flow counts already collected, saving a scan.
     """
-    spark = sources.catalog.sparkSession
     forms = sources.forms()
     if flows_per_day is None:
         flows_per_day = {r["capture_day"]: r["flows"] for r in sources.flow_counts(days).collect()}
     written: dict[tuple[str, str], int] = {}
     typed_days = [d for d in days if forms.get(d) == TYPED]
     text_days = [d for d in days if forms.get(d) == TEXT]
+    def slots(days: list[str]) -> dict[str, int]:
+        counts = {d: int(flows_per_day.get(d, 0)) for d in days}
+        return counts if private_cap is None else {d: min(private_cap, n) for d, n in counts.items()}
+
     if typed_days:
-        sizes = day_sizes_frame(spark, {d: flows_per_day.get(d, 0) for d in typed_days}, private_cap)
         flows = sources.typed_flows(typed_days)
-        written.update(store.write_days(enrich(flows, pools, sizes, salt), typed_days, salt))
+        written.update(store.write_days(enrich(flows, pools, slots(typed_days), salt), typed_days, salt))
     if text_days:
-        sizes = day_sizes_frame(spark, {d: flows_per_day.get(d, 0) for d in text_days}, private_cap)
         flows = sources.parsed_text(text_days).flows(row_id=True)
-        written.update(store.write_days(enrich(flows, pools, sizes, salt), text_days, salt))
+        written.update(store.write_days(enrich(flows, pools, slots(text_days), salt), text_days, salt))
     return written
 
 

@@ -139,7 +139,7 @@ CLI_COLUMNS = (
 def cli_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The command-line run over every typed day into an empty store; one row of run counts."""
     sources = load_sources(spark, tables_dir)
-    store = DayStore(spark, work_dir(spark, "cli-store"))
+    store = DayStore(spark, work_dir(spark, "cli-store"), new=True)
     report = command_line_run(sources, load_pools(spark, tables_dir), store, typed_days(sources))
     print("Total records extracted:", report.counts["total_records"])
     print("Preprocessed records formulated:", report.counts["preprocessed_rows"])
@@ -159,7 +159,7 @@ def notebook_explore(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = [d for d in NOTEBOOK_DAYS if forms.get(d) in (TYPED, TEXT)]
     if not days:
         return spark.createDataFrame([], "label string, rows long")
-    store = DayStore(spark, work_dir(spark, "notebook-store"))
+    store = DayStore(spark, work_dir(spark, "notebook-store"), new=True)
     result = ingest(sources, load_pools(spark, tables_dir), store, days, positions=True)
     if result.flows is None:
         return spark.createDataFrame([], "label string, rows long")

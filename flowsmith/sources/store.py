@@ -49,9 +49,12 @@ def new_run_id() -> str:
 class DayStore:
     """Read and write the day store rooted at ``root`` (any Hadoop URI)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """``new`` marks a root known to be empty: its marker log is started right away."""
         self.spark = spark
         self.root = root.rstrip("/")
+        if new:
+            self.record_markers(spark.createDataFrame([], MARKER_SCHEMA))
 
     @property
     def markers_path(self) -> str:
