@@ -69,8 +69,9 @@ def enrich(
 ) -> DataFrame:
     """Classify and address flows: capture_day, traffic_class, src_ip, dst_ip, other columns.
 
-    ``flows`` holds the source columns plus ``row_id``; ``day_sizes`` holds
-    (capture_day, private_slots).
+    ``flows`` holds the source columns plus ``row_id``; ``day_sizes`` gives
+    the private slots of each day, as a day -> slots map or a
+    (capture_day, private_slots) DataFrame.
     """
     flagged = flows.withColumn("_attack", is_attack("label" if "label" in flows.columns else None))
     addressed = assign_addresses(flagged, pools, day_sizes, salt, row_id=row_id, attack_col="_attack")
@@ -99,6 +100,7 @@ def build_days(
     written: dict[tuple[str, str], int] = {}
     typed_days = [d for d in days if forms.get(d) == TYPED]
     text_days = [d for d in days if forms.get(d) == TEXT]
+
     def slots(days: list[str]) -> dict[str, int]:
         counts = {d: int(flows_per_day.get(d, 0)) for d in days}
         return counts if private_cap is None else {d: min(private_cap, n) for d, n in counts.items()}
