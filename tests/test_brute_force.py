@@ -99,3 +99,42 @@ def test_text_parsing_matches_python(spark, small_tables):
     )
     got = sorted((tuple(r) for r in parsed.flows().collect()), key=repr)
     assert got == want
+
+
+def test_schema_reports_match_python(spark, small_tables):
+    from flowsmith.plans.text_days import day_schema_drift, flow_schema_inference
+
+    lines = [tuple(r) for r in spark.read.parquet(os.path.join(small_tables, "flow_csv_lines.parquet")).collect()]
+    headers = {}
+    for day, chunk, line_no, line in lines:
+        if line_no == 1:
+            headers.setdefault(day, line.removesuffix("\r"))
+    rows, _ = _python_parse(lines)
+    expected = set()
+    for day, header in headers.items():
+        for pos, source in enumerate(header.split(",")):
+            name = column_name(source)
+            tokens = [r[name] for r in rows if r["capture_day"] == day]
+            present = [t for t in tokens if t is not None]
+            if present and all(re.fullmatch(r"[+-]?[0-9]+", t) for t in present):
+                kind = "bigint"
+            elif present and all(
+                re.fullmatch(r"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity|inf|Inf)", t)
+                for t in present
+            ):
+                kind = "double"
+            else:
+                kind = "string"
+            expected.add((day, name, source, pos, kind, len(tokens) - len(present)))
+    got = {tuple(r) for r in flow_schema_inference(spark, small_tables).collect()}
+    assert got == expected
+
+    flow_columns = spark.read.parquet(os.path.join(small_tables, "flow_records.parquet")).columns
+    sources = {"flow_records": flow_columns}
+    sources.update({day: [column_name(h) for h in header.split(",")] for day, header in headers.items()})
+    holders = {}
+    for source, names in sources.items():
+        for name in names:
+            holders.setdefault(name, set()).add(source)
+    drift = {(n, s, p, len(holders[n])) for s, names in sources.items() for p, n in enumerate(names)}
+    assert {tuple(r) for r in day_schema_drift(spark, small_tables).collect()} == drift
