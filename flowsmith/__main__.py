@@ -30,7 +30,8 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--features", default=None, help="where to write the features, split by day")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("flowsmith").getOrCreate()
+    # No web UI: a batch run needs no listening port; use the event log for stage times.
+    spark = SparkSession.builder.appName("flowsmith").config("spark.ui.enabled", "false").getOrCreate()
     sources = load_sources(spark, args.tables)
     days = args.days or sorted(d for d, form in sources.forms().items() if form in (TYPED, TEXT))
     report = command_line_run(
