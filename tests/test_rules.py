@@ -84,3 +84,20 @@ def test_flow_timestamp_parsing_is_strict(spark):
     parsed = {r["t"]: r["p"] for r in df.collect()}
     assert parsed["03/11/2025 08:01:39"] is not None
     assert all(parsed[k] is None for k in rows[1:])
+
+
+def test_row_keys_over_several_files(spark, tmp_path):
+    from flowsmith.sources.tables import with_row_key
+
+    # Repeated rows made up for the test, spread over several files.
+    path = str(tmp_path / "t")
+    spark.createDataFrame([("same", 1)] * 300 + [("other", 2)] * 30, "a string, b long").repartition(4).write.parquet(path)
+    first = with_row_key(spark.read.parquet(path))
+    keys = [r["row_key"] for r in first.collect()]
+    assert len(keys) == 330 and len(set(keys)) == 330
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        again = with_row_key(spark.read.parquet(path))
+        assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
