@@ -31,12 +31,12 @@ def test_extraction_matches_python_regex(spark):
 
 
 def test_sample_equals_full_sort(spark):
-    base = spark.range(30000).select(
+    base = spark.range(200_000).select(
         F.lit("file:/t/part-0").alias("_row_file"), F.col("id").alias("_row_pos"), (F.col("id") % 5).alias("v")
     )
     draws = base.select("_row_pos", uniform_unit(9, "sample", F.col("_row_file"), F.col("_row_pos")).alias("u")).collect()
-    expected = sorted(r["_row_pos"] for r in sorted(draws, key=lambda r: (r["u"], r["_row_pos"]))[:2500])
-    got = sorted(r[0] for r in capped_sample(base, 2500, salt=9).select("_row_pos").collect())
+    expected = sorted(r["_row_pos"] for r in sorted(draws, key=lambda r: (r["u"], r["_row_pos"]))[:20_000])
+    got = sorted(r[0] for r in capped_sample(base, 20_000, salt=9).select("_row_pos").collect())
     assert got == expected
 
 
