@@ -180,3 +180,52 @@ def parse_text_days(lines: DataFrame) -> ParsedText:
             typed.append(F.expr(f"try_cast(`{c}` as {types[c]})").alias(c))
         typed.append(F.col(f"_present_{c}"))
     return ParsedText(tokens.select(*typed), columns, types, day_types)
+
+
+def read_capture_files(spark, day_files: dict[str, list[str]]) -> DataFrame:
+    """Physical lines of capture CSV files on any Hadoop path: capture_day, chunk_no, line_no, line.
+
+    Each file is a chunk (``chunk_no`` is its rank among all files read);
+    ``line_no`` is the 1-based physical line number inside the file, so line 1
+    is the header. Files are read split by split in parallel. Positions come
+    from one small per-split count (lines before a split = sum of the earlier
+    splits of its file), so they do not depend on how the files were split.
+    Line terminators (LF, CR LF) are removed by the reader.
+    """
+    from flowsmith.session import lookup_side, materialize
+
+    frames = []
+    for day, paths in sorted(day_files.items()):
+        scan = spark.read.text(list(paths) if not isinstance(paths, str) else [paths])
+        frames.append(
+            scan.select(
+                F.lit(day).alias("capture_day"),
+                F.col("value").alias("line"),
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_id"),
+            )
+        )
+    if not frames:
+        return spark.createDataFrame([], "capture_day string, chunk_no long, line_no long, line string")
+    raw = frames[0]
+    for f in frames[1:]:
+        raw = raw.unionByName(f)
+    # Row ids are fixed once written, so the split counts and the lines agree.
+    raw = materialize(raw, "capture-lines")
+    splits = raw.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).collect()
+    files = sorted({r["_file"] for r in splits})
+    chunk = {f: i for i, f in enumerate(files)}
+    offsets, running = [], {}
+    for r in sorted(splits, key=lambda r: (r["_file"], r["_block"])):
+        before = running.get(r["_file"], 0)
+        offsets.append((r["_file"], r["_block"], r["_first"], before, chunk[r["_file"]]))
+        running[r["_file"]] = before + r["_n"]
+    table = spark.createDataFrame(offsets, "_file string, _block long, _first long, _before long, chunk_no long")
+    joined = raw.join(lookup_side(table, len(offsets)), ["_file", "_block"], "inner")
+    return joined.select(
+        "capture_day",
+        "chunk_no",
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+        "line",
+    )

@@ -65,3 +65,32 @@ def test_inference_report(spark):
     assert report[("d1", "label")]["missing_tokens"] == 1
     assert report[("d2", "src_ip")]["position"] == 0
     assert ("d1", "src_ip") not in report
+
+
+def test_capture_files_read_like_lines(spark, tmp_path):
+    from flowsmith.sources.csv_text import read_capture_files
+
+    # Capture files made up for the test; the first day is split over two files.
+    body = [f"{p},6,15/02/2018 08:{i % 60:02d}:00,1.5,20,{'Benign' if i % 3 else 'DoS'}" for i, p in enumerate(range(1000, 4000))]
+    header = DAY1[0]
+    (tmp_path / "a1.csv").write_text("\n".join([header] + body[:1500]) + "\n")
+    (tmp_path / "a2.csv").write_text("\r\n".join([header] + body[1500:] + [header]) + "\r\n")
+    (tmp_path / "b.csv").write_text("\n".join(DAY2) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = read_capture_files(spark, {"d1": [str(tmp_path / "a1.csv"), str(tmp_path / "a2.csv")], "d2": [str(tmp_path / "b.csv")]})
+        rows = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_chunk = {}
+    for r in rows:
+        by_chunk.setdefault((r["capture_day"], r["chunk_no"]), []).append((r["line_no"], r["line"]))
+    assert len(by_chunk) == 3
+    for (day, _), chunk_lines in by_chunk.items():
+        numbers = sorted(n for n, _ in chunk_lines)
+        assert numbers == list(range(1, len(numbers) + 1))
+        assert dict(chunk_lines)[1] == (header if day == "d1" else DAY2[0])
+    d1 = sorted((n, line) for (day, _), ls in by_chunk.items() if day == "d1" for n, line in ls)
+    assert sorted(line for _, line in d1 if line != header) == sorted(body)
+    parsed = parse_text_days(spark.createDataFrame(rows, lines.schema)).flows()
+    assert parsed.where("capture_day = 'd1'").count() == 3000
