@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 def odd_landing(landed_at: str = "landed_at") -> Column:
     """True when the landing time in microseconds since 1970-01-01 00:00 is odd."""
-    return F.pmod(F.unix_micros(F.col(landed_at).cast("timestamp")), F.lit(2)) == 1
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.pmod(F.timestamp_diff("MICROSECOND", epoch, F.col(landed_at)), F.lit(2)) == 1
 
 
 @dataclass

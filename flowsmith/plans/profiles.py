@@ -129,7 +129,8 @@ def protocol_day_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_flow_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: flows, flows landed more than 24 hours after they started, longest delay in hours."""
     start = parse_flow_ts(F.col("flow_ts"))
-    delay_us = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
+    # Both times are wall-clock values without a zone; the difference is taken without converting them.
+    delay_us = F.timestamp_diff("MICROSECOND", start, F.col("landed_at"))
     return (
         _flows(spark, tables_dir)
         .withColumn("_delay", delay_us)
