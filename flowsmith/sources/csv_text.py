@@ -78,10 +78,13 @@ def chunk_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("capture_day", "chunk_no", _strip_cr(F.col("line")).alias("header"))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are not a copy of their chunk's header, with the header attached."""
+def data_lines(lines: DataFrame, n_chunks: int | None = None) -> DataFrame:
+    """Lines that are not a copy of their chunk's header, with the header attached.
+
+    ``n_chunks`` may pass the number of chunks when already known.
+    """
     headers = chunk_headers(lines)
-    n_chunks = headers.count()
+    n_chunks = headers.count() if n_chunks is None else n_chunks
     return (
         lines.join(lookup_side(headers, n_chunks), ["capture_day", "chunk_no"], "inner")
         .withColumn("_text", _strip_cr(F.col("line")))
@@ -92,14 +95,24 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def parse_text_days(lines: DataFrame) -> ParsedText:
     """Parse chunked CSV lines of any number of days into typed columns."""
     spark = lines.sparkSession
-    headers = chunk_headers(lines)
-    layouts_seen = (
-        headers.groupBy("header").agg(F.min(F.struct("capture_day", "chunk_no")).alias("first")).collect()
+    # One small aggregate: each distinct (day, header) with its first chunk and chunk count.
+    seen = (
+        chunk_headers(lines)
+        .groupBy("capture_day", "header")
+        .agg(F.min("chunk_no").alias("first"), F.count("*").alias("chunks"))
+        .collect()
     )
-    layouts_seen.sort(key=lambda r: (r["first"]["capture_day"], r["first"]["chunk_no"]))
-    header_names = {r["header"]: r["header"].split(",") for r in layouts_seen}
+    n_chunks = sum(r["chunks"] for r in seen)
+    first_seen: dict[str, tuple] = {}
+    day_headers: dict[str, list[str]] = {}
+    for r in seen:
+        key = (r["capture_day"], r["first"])
+        first_seen[r["header"]] = min(first_seen.get(r["header"], key), key)
+        day_headers.setdefault(r["capture_day"], []).append(r["header"])
+    layouts_seen = sorted(first_seen, key=first_seen.get)
+    header_names = {h: h.split(",") for h in layouts_seen}
     mapped = {h: [column_name(n) for n in names] for h, names in header_names.items()}
-    columns = merge_orders([mapped[r["header"]] for r in layouts_seen])
+    columns = merge_orders([mapped[h] for h in layouts_seen])
     columns = [c for c in columns if c != "capture_day"]
 
     layout_rows = [
@@ -107,7 +120,7 @@ def parse_text_days(lines: DataFrame) -> ParsedText:
     ]
     layouts = spark.createDataFrame(layout_rows, "header string, _pos array<int>") if layout_rows else None
 
-    base = data_lines(lines)
+    base = data_lines(lines, n_chunks)
     if layouts is None:
         empty = base.select("capture_day", "chunk_no", "line_no")
         return ParsedText(empty, [], {}, [])
@@ -134,10 +147,6 @@ def parse_text_days(lines: DataFrame) -> ParsedText:
         ]
     per_day = {r["capture_day"]: r for r in tokens.groupBy("capture_day").agg(*stats).collect()}
 
-    day_headers = {}
-    for r in headers.select("capture_day", "header").distinct().collect():
-        day_headers.setdefault(r["capture_day"], []).append(r["header"])
-
     types: dict[str, str] = {}
     day_types: list[dict] = []
     for day in sorted(day_headers):
