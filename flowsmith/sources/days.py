@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsmith.functions.labels import drop_header_residue
-from flowsmith.sources.csv_text import ParsedText, data_lines, parse_text_days
+from flowsmith.session import materialize
+from flowsmith.sources.csv_text import ParsedText, parse_text_days
 
 TYPED, TEXT, NONE = "typed", "text", "none"
 
@@ -68,6 +69,7 @@ class FlowSources:
     typed: DataFrame | None = None
     text: DataFrame | None = None
     _forms: dict | None = None
+    _parsed: dict | None = None
 
     def forms(self) -> dict[str, str]:
         """capture_day -> source_form (catalog-sized, read once)."""
@@ -82,7 +84,15 @@ class FlowSources:
         return drop_header_residue(self.typed.where(F.col("capture_day").isin(*days)))
 
     def parsed_text(self, days: list[str]) -> ParsedText:
-        return parse_text_days(self.text.where(F.col("capture_day").isin(*days)))
+        """Typed rows of text ``days``, parsed once and kept as a table in the shared folder."""
+        key = tuple(sorted(set(days)))
+        if self._parsed is None:
+            self._parsed = {}
+        if key not in self._parsed:
+            parsed = parse_text_days(self.text.where(F.col("capture_day").isin(*key)))
+            parsed.rows = materialize(parsed.rows, "parsed-text")
+            self._parsed[key] = parsed
+        return self._parsed[key]
 
     def flow_counts(self, days: list[str]) -> DataFrame:
         """(capture_day, flows) per available day: typed rows without residue, text data lines."""
@@ -93,8 +103,8 @@ class FlowSources:
         if typed_days and self.typed is not None:
             parts.append(self.typed_flows(typed_days).groupBy("capture_day").agg(F.count("*").alias("flows")))
         if text_days and self.text is not None:
-            lines = data_lines(self.text.where(F.col("capture_day").isin(*text_days)))
-            parts.append(lines.groupBy("capture_day").agg(F.count("*").alias("flows")))
+            rows = self.parsed_text(text_days).rows
+            parts.append(rows.groupBy("capture_day").agg(F.count("*").alias("flows")))
         if not parts:
             return self.catalog.sparkSession.createDataFrame([], "capture_day string, flows long")
         return reduce(DataFrame.unionByName, parts)
