@@ -288,3 +288,12 @@ def _run_summary_statement() -> str:
 
 
 RUN_SUMMARY_SQL = _run_summary_statement()
+
+DECODE_LABELS_SQL = f"""
+WITH {_TYPED_FLOWS},
+vocabulary AS (
+  SELECT l, (row_number() OVER (ORDER BY l) - 1)::BIGINT AS code
+  FROM (SELECT DISTINCT coalesce(label, '0') AS l FROM flows)
+)
+SELECT v.code, v.l AS label FROM flows f JOIN vocabulary v ON coalesce(f.label, '0') = v.l
+"""
