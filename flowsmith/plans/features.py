@@ -146,7 +146,8 @@ def write_feature_snapshot(features: DataFrame, out_dir: str, day: str = "captur
     spark = features.sparkSession
     if day in features.columns:
         features.write.mode("errorifexists").partitionBy(day).parquet(out_dir)
-        written = spark.read.parquet(out_dir)
+        # The day is read back as text, whatever a day name looks like.
+        written = spark.read.schema(features.schema).parquet(out_dir)
         return written.groupBy(day).agg(F.count("*").alias("rows")).select(F.col(day).alias("capture_day"), "rows")
     features.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir).agg(F.count("*").alias("rows")).select(

@@ -123,15 +123,20 @@ class DayStore:
             .parquet(path)
         )
         counts = {(d, c): 0 for d in days for c in CLASSES}
+        data_schema = enriched.drop("capture_day", "traffic_class").schema
+        # Partition values are read as strings, whatever a day name looks like.
+        layout = T.StructType(
+            list(data_schema.fields)
+            + [T.StructField("capture_day", T.StringType()), T.StructField("traffic_class", T.StringType())]
+        )
         try:
-            written = self.spark.read.parquet(path).groupBy("capture_day", "traffic_class").count().collect()
+            written = self.spark.read.schema(layout).parquet(path).groupBy("capture_day", "traffic_class").count().collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "Unable to infer schema" not in str(exc):
                 raise
             written = []
         for r in written:
             counts[(r["capture_day"], r["traffic_class"])] = r["count"]
-        data_schema = enriched.drop("capture_day", "traffic_class").schema
         for (day, cls), n in counts.items():
             if n == 0:
                 self.spark.createDataFrame([], data_schema).coalesce(1).write.mode("errorifexists").parquet(

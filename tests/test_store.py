@@ -103,3 +103,17 @@ def test_csv_export_keeps_white_space(spark, tmp_path):
     assert [r["label"] for r in back.collect()] == [" Benign"]
     empty = spark.read.option("header", True).csv(str(tmp_path / "csv/d2/benign"))
     assert empty.count() == 0 and "label" in empty.columns
+
+
+def test_date_like_day_names_stay_text(spark, tmp_path):
+    # Day names made up for the test; they look like dates on purpose.
+    rows = [("2025-11-03", "03/11/2025 00:00:00", None, None, 80, "Benign"), ("2025-11-03", "03/11/2025 00:00:01", None, None, 22, "DoS")]
+    sources, pools, store = _setup(spark, tmp_path, rows)
+    sources = FlowSources(
+        catalog=spark.createDataFrame([("2025-11-03", "f.csv", None, "typed")], "capture_day string, file_name string, attack_note string, source_form string"),
+        typed=sources.typed,
+    )
+    result = ingest(sources, pools, store, ["2025-11-03"], salt=42)
+    run = store.stored_days()["2025-11-03"]
+    assert (run["benign_rows"], run["attack_rows"]) == (1, 1)
+    assert sorted(r["traffic_class"] for r in result.flows.collect()) == ["attack", "benign"]
