@@ -113,7 +113,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
     k: int = 20,
-    share: float = 0.5,
+    share: float = 0.7,
     centroids: int = 16,
     sample: int = 20_000,
     id_col: str = "vec_id",

@@ -37,7 +37,7 @@ EVIDENCE = 12.0  # least log-likelihood gain for a learned term
 HEAVIEST = 4.0
 SHORTEST, LONGEST = 3, 12  # letters of a learned word beginning
 MOST_TERMS = 5_000
-USUAL_LENGTH = 3_000  # characters from which a text needs more hits for the same score
+USUAL_LENGTH = 1_000  # characters from which a text needs more hits for the same score
 
 
 @dataclass(frozen=True)
@@ -156,14 +156,20 @@ def learn_lexicon(
     found = (
         by_start.where("t > 0 and t > 5 * c")
         .join(F.broadcast(totals))
-        .select("term", odds.alias("odds"), gain.alias("gain"))
+        .select("term", "t", odds.alias("odds"), gain.alias("gain"))
         .where(F.col("gain") >= EVIDENCE)
         .orderBy(F.desc("gain"), "term")
         .limit(MOST_TERMS)
         .collect()
     )
+    longer: dict[str, int] = {}  # most uses of one longer term
+    for r in found:
+        for n in range(SHORTEST, len(r["term"])):
+            longer[r["term"][:n]] = max(longer.get(r["term"][:n], 0), r["t"])
     learned: dict[str, float] = {}
     for r in sorted(found, key=lambda r: (len(r["term"]), r["term"])):
+        if longer.get(r["term"], 0) > 0.9 * r["t"]:
+            continue  # nearly always the longer term, which says more
         covered = any(r["odds"] < learned.get(r["term"][:n], -1.0) + 1 for n in range(SHORTEST, len(r["term"])))
         if not covered and r["odds"] > 1:
             learned[r["term"]] = r["odds"]
