@@ -7,10 +7,11 @@ content. Only DataFrame operations are used.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsmith.session import work_dir
+from flowsmith.session import materialize, work_dir
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -25,15 +26,30 @@ def without_space(text: Column) -> Column:
     return text
 
 
-def land(docs: DataFrame, folder: str, id_col: str, text_col: str) -> None:
-    """Append rows to the folder that the stream reads, each with its digest and a locator."""
-    docs.select(
+def lasting(docs: DataFrame) -> DataFrame:
+    """``docs`` if it reads files directly, else a scan of a copy: only rows in files have a place to point at."""
+    try:
+        docs.select(docs.metadataColumn("_metadata").getField("row_index"))
+        return docs
+    except AnalysisException:
+        return materialize(docs, "documents")
+
+
+def placed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows as a struct, with id, digest, length and locator (file and position)."""
+    at = docs.metadataColumn("_metadata")
+    return docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
         docs[id_col].alias("id"),
         F.sha2(without_space(docs[text_col]), 256).alias("digest"),
         F.coalesce(F.char_length(docs[text_col]), F.lit(0)).alias("length"),
-        F.monotonically_increasing_id().alias("locator"),  # fixed once written
-    ).write.mode("append").parquet(folder)
+        F.struct(at["file_path"].alias("file"), at["row_index"].alias("position")).alias("locator"),
+    )
+
+
+def land(rows: DataFrame, folder: str) -> None:
+    """Append digests, ids and locators to the folder that the stream reads. The texts stay where they are."""
+    rows.drop("row").write.mode("append").parquet(folder)
 
 
 def keep_best(spark: SparkSession, landed: str, heads: str, checkpoint: str) -> DataFrame:
@@ -83,10 +99,9 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "exact-dedup")
-    landed = f"{folder}/landed"
-    land(docs, landed, id_col, text_col)
-    heads = keep_best(spark, landed, f"{folder}/heads", f"{folder}/checkpoint")
-    rows = spark.read.parquet(landed)
+    rows = placed(lasting(docs), id_col, text_col)
+    land(rows, f"{folder}/landed")
+    heads = keep_best(spark, f"{folder}/landed", f"{folder}/heads", f"{folder}/checkpoint")
     judged = rows.join(heads, "digest").select(
         "row",
         F.col("head.id").alias("keep_id"),

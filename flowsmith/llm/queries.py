@@ -97,7 +97,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group with equal texts."""
-    judged = exact_dedup.deduplicate(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    judged = exact_dedup.deduplicate(read_table(spark, tables_dir, "documents"))
     return judged.select("row.doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
