@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from flowsmith.session import materialize, work_dir
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without space set aside in advance for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -62,8 +65,9 @@ def keep_best(spark: SparkSession, landed: str, heads: str, checkpoint: str) ->
     def save(changed: DataFrame, batch: int) -> None:
         changed.write.mode("append").parquet(heads)
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         best = F.min(F.struct((-F.col("length")).alias("order"), "id", "locator")).alias("head")
         query = (
@@ -79,10 +83,11 @@ def keep_best(spark: SparkSession, landed: str, heads: str, checkpoint: str) ->
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     # A digest changed by several batches, or saved twice by a retried one, counts as last saved.
     return spark.read.parquet(heads).groupBy("digest").agg(F.max_by("head", "copies").alias("head"), F.max("copies").alias("copies"))
 

@@ -107,12 +107,12 @@ def find_secrets(text: str, least_score: float = 0.6) -> list[Span]:
     spans = base_spans(text)
     if "=" not in text and ":" not in text:
         return spans
-    taken, added = [(s.start, s.end) for s in spans], set()
+    taken = [(s.start, s.end) for s in spans]
     for name, value, start, end in assigned_literals(text):
-        if (start, end) in added or name_score(name) * value_score(value) < least_score:
+        if name_score(name) * value_score(value) < least_score:
             continue
         if not any(a < end and start < b for a, b in taken):
-            added.add((start, end))
+            taken.append((start, end))
             spans.append(Span("literal", start, end, name))
     return in_order(spans)
 
