@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -314,9 +315,8 @@ def encode_documents(docs: DataFrame, tokenizer: bytes, id_col: str = "doc_id",
 
 def small_batches(batch: pa.RecordBatch, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that hold about ``limit`` bytes of text, or one longer text."""
-    sizes = np.frombuffer(pa.compute.binary_length(batch.column("text")).to_numpy(False).astype(np.int64).tobytes(), np.int64)
     start, held = 0, 0
-    for i, size in enumerate(sizes.tolist()):
+    for i, size in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
         if i > start and held + size > limit:
             yield batch.slice(start, i - start)
             start, held = i, 0
