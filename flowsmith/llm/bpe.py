@@ -130,16 +130,23 @@ class MergeTable:
 
 
 class _Memo(dict):
-    """Packed ids of words seen before, with a bound on their number."""
+    """Packed ids of words seen before, with a bound on their number.
+
+    When half the bound is reached, the entries retire to ``older``; those in
+    use come back from there, the others are forgotten with the next change.
+    """
 
     def __init__(self, table: MergeTable, lead: str):
         self.table, self.lead = table, lead
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        words = WORDS.findall(self.lead + text)
-        ids = [i for w in words for i in self.table.encode_word(w.encode())]
-        packed = np.array(ids, "<u4").tobytes()
-        if len(self) >= MEMO_ENTRIES:
+        packed = self.older.get(text)
+        if packed is None:
+            words = WORDS.findall(self.lead + text)
+            packed = np.array([i for w in words for i in self.table.encode_word(w.encode())], "<u4").tobytes()
+        if len(self) >= MEMO_ENTRIES // 2:
+            self.older = dict(self)
             self.clear()
         if len(text) <= 64:
             self[text] = packed
