@@ -1,7 +1,7 @@
-"""Command-line run: ingest days into a store, preprocess a capped sample, print the counts.
+"""Command-line run: ingest days into a store, preprocess the flows or a sample, print the counts.
 
     spark-submit -m flowsmith --tables /data/tables --store s3a://bucket/flows \\
-        [--days DAY ...] [--force] [--sample 500000] [--salt 42] [--features OUT]
+        [--days DAY ...] [--force] [--sample ROWS] [--salt 42] [--features OUT]
 
 Without ``--days`` every typed and text day of the catalog is requested.
 """
@@ -12,7 +12,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from flowsmith.plans.features import SAMPLE_CAP, write_feature_snapshot
+from flowsmith.plans.features import write_feature_snapshot
 from flowsmith.plans.ingest import DEFAULT_SALT, load_pools, load_sources
 from flowsmith.plans.runs import command_line_run
 from flowsmith.sources.days import TEXT, TYPED
@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> dict:
     parser.add_argument("--store", required=True, help="root of the day store")
     parser.add_argument("--days", nargs="+", default=None)
     parser.add_argument("--force", action="store_true")
-    parser.add_argument("--sample", type=int, default=SAMPLE_CAP, help="row cap for preprocessing; 0 for none")
+    parser.add_argument("--sample", type=int, default=None, help="preprocess a uniform sample of this many rows; all rows by default")
     parser.add_argument("--salt", type=int, default=DEFAULT_SALT)
     parser.add_argument("--features", default=None, help="where to write the features, split by day")
     args = parser.parse_args(argv)

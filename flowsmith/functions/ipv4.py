@@ -50,8 +50,8 @@ def private_block(ip: Column) -> Column:
 
 
 def octet_problem(ip: Column) -> Column:
-    """'octet_over_255', else 'leading_zero', else null for a dotted address."""
+    """'octet_over_255', else 'leading_zero', else null; parts that are no numbers have neither."""
     octets = F.split(ip, r"\.")
-    over = F.exists(octets, lambda o: o.cast("long") > 255)
+    over = F.exists(octets, lambda o: o.try_cast("long") > 255)
     zero = F.exists(octets, lambda o: (F.length(o) > 1) & o.startswith("0"))
     return F.when(over, F.lit("octet_over_255")).when(zero, F.lit("leading_zero"))

@@ -37,12 +37,6 @@ def with_traffic_class(df: DataFrame, label: str = "label", out: str = "traffic_
     return df.withColumn(out, traffic_class(is_attack(label if label in df.columns else None)))
 
 
-def class_split(df: DataFrame, label: str = "label") -> tuple[DataFrame, DataFrame]:
-    """(benign, attack): disjoint, and together exactly the input rows."""
-    attack = is_attack(label if label in df.columns else None)
-    return df.where(~attack), df.where(attack)
-
-
 def endpoint_columns(df: DataFrame, present: dict[str, bool] | None = None) -> DataFrame:
     """Put src_ip and dst_ip first, other columns after in their order.
 

@@ -228,3 +228,24 @@ def preprocess(df: DataFrame, label: str = "label", keep: tuple[str, ...] = ())
     if df.isEmpty():
         return df
     return fit_preprocessor(df, label, keep).transform(df)
+
+
+def drift_report(fitted: DataFrame, new: DataFrame) -> DataFrame:
+    """Mean and population deviation of every scaled column over ``fitted`` and ``new`` rows, and how they moved.
+
+    Columns and fitted values are those of ``fit_preprocessor``. Values of
+    ``new`` are null without rows, the shift and ratio also where the fitted deviation is 0.
+    """
+    types = {f.name: f for f in _fields(fitted)}
+    scaled = [c for c in fit_preprocessor(fitted).columns if c.action == "scaled"]
+    r = new.agg(F.count("*").alias("__n"), *_moment_aggs([types[c.name] for c in scaled])).first()
+    rows = []
+    for i, c in enumerate(scaled):
+        mean, std = _stat(r, i) if r["__n"] else (None, None)
+        moved = mean is not None and c.std
+        rows.append((c.name, c.mean, c.std, mean, std, (mean - c.mean) / c.std if moved else None, std / c.std if moved else None))
+    return fitted.sparkSession.createDataFrame(
+        rows,
+        "column_name string, fitted_mean double, fitted_std double, new_mean double, new_std double, "
+        "mean_shift double, std_ratio double",
+    )

@@ -39,7 +39,10 @@ def train_forest(
 
 
 def binary_quality(predictions: DataFrame, target: str) -> DataFrame:
-    """test_rows, majority_rate, accuracy, attack_precision, attack_recall (positive class 1.0)."""
+    """test_rows, majority_rate, accuracy, attack_precision, attack_recall (positive class 1.0).
+
+    A rate over no rows is null.
+    """
     y, p = F.col(target), F.col("prediction")
     stats = predictions.agg(
         F.count("*").alias("n"),
@@ -50,10 +53,10 @@ def binary_quality(predictions: DataFrame, target: str) -> DataFrame:
     )
     return stats.select(
         F.col("n").alias("test_rows"),
-        (F.greatest(F.col("pos"), F.col("n") - F.col("pos")) / F.col("n")).alias("majority_rate"),
-        (F.col("correct") / F.col("n")).alias("accuracy"),
-        (F.col("tp") / F.col("pred_pos")).alias("attack_precision"),
-        (F.col("tp") / F.col("pos")).alias("attack_recall"),
+        F.try_divide(F.greatest(F.col("pos"), F.col("n") - F.col("pos")), F.col("n")).alias("majority_rate"),
+        F.try_divide("correct", "n").alias("accuracy"),
+        F.try_divide("tp", "pred_pos").alias("attack_precision"),
+        F.try_divide("tp", "pos").alias("attack_recall"),
     )
 
 

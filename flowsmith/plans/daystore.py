@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from flowsmith.functions.labels import drop_header_residue, is_attack, traffic_class
 from flowsmith.plans.ingest import IngestResult, ingest, load_pools, load_sources, typed_days
 from flowsmith.session import work_dir
+from flowsmith.sources.days import TYPED
 from flowsmith.sources.store import DayStore
-from flowsmith.sources.tables import read_flow_records
+from flowsmith.sources.tables import read_flow_records, read_table
 
 
 def _ingest_into_new_store(spark: SparkSession, tables_dir: str) -> tuple[DayStore, IngestResult]:
@@ -41,8 +42,11 @@ def day_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
-def reconcile_store(store: DayStore, landed: DataFrame) -> DataFrame:
-    """Per stored day: source rows, rows stored per class, and whether they agree class by class."""
+def reconcile_store(store: DayStore, landed: DataFrame, days: DataFrame) -> DataFrame:
+    """Per day of ``days``: source rows, rows stored per class, and whether they agree class by class.
+
+    A day that the store lacks has no stored rows and doesn't match.
+    """
     source = (
         drop_header_residue(landed)
         .withColumn("_class", traffic_class(is_attack("label")))
@@ -53,13 +57,20 @@ def reconcile_store(store: DayStore, landed: DataFrame) -> DataFrame:
             F.count_if(F.col("_class") == "attack").alias("_src_attack"),
         )
     )
-    stored = store.read().groupBy("capture_day").agg(
+    flows = store.read()
+    if flows is None:
+        flows = landed.sparkSession.createDataFrame([], "capture_day string, traffic_class string")
+    stored = flows.groupBy("capture_day").agg(
         F.count_if(F.col("traffic_class") == "benign").alias("stored_benign"),
         F.count_if(F.col("traffic_class") == "attack").alias("stored_attack"),
     )
-    joined = source.join(stored, "capture_day", "inner")
+    known = days.select("capture_day").distinct().join(source, "capture_day", "left").join(stored, "capture_day", "left")
+    joined = known.fillna(0)
+    complete = days.sparkSession.createDataFrame([(d, True) for d in store.stored_days()], "capture_day string, _complete boolean")
+    joined = joined.join(complete, "capture_day", "left")
     matches = (
-        (F.col("source_flows") == F.col("stored_benign") + F.col("stored_attack"))
+        F.coalesce("_complete", F.lit(False))
+        & (F.col("source_flows") == F.col("stored_benign") + F.col("stored_attack"))
         & (F.col("_src_benign") == F.col("stored_benign"))
         & (F.col("_src_attack") == F.col("stored_attack"))
     )
@@ -68,20 +79,20 @@ def reconcile_store(store: DayStore, landed: DataFrame) -> DataFrame:
 
 def store_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, _ = _ingest_into_new_store(spark, tables_dir)
-    return reconcile_store(store, read_flow_records(spark, tables_dir))
+    days = read_table(spark, tables_dir, "capture_days").where(F.col("source_form") == TYPED)
+    return reconcile_store(store, read_flow_records(spark, tables_dir), days)
 
 
 def day_store_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export every stored day and class as headered CSV; report rows stored and rows read back."""
     store, _ = _ingest_into_new_store(spark, tables_dir)
     out = work_dir(spark, "csv-export")
-    report = store.export_csv(out)
-    rows = []
-    for r in report:
-        back = spark.read.option("header", True).csv(r["path"]).count()
-        rows.append((r["capture_day"], r["traffic_class"], r["rows"], back, r["path"]))
-    return spark.createDataFrame(
-        rows, "capture_day string, traffic_class string, rows long, csv_rows long, path string"
+    rows = [(r["capture_day"], r["traffic_class"], r["rows"], r["path"]) for r in store.export_csv(out)]
+    report = spark.createDataFrame(rows, "capture_day string, traffic_class string, rows long, path string")
+    schema = "line string, capture_day string, traffic_class string"
+    back = spark.read.schema(schema).option("header", True).csv(out).groupBy("capture_day", "traffic_class")
+    return report.join(back.agg(F.count("*").alias("csv_rows")), ["capture_day", "traffic_class"], "left").select(
+        "capture_day", "traffic_class", "rows", F.coalesce("csv_rows", F.lit(0)).cast("long").alias("csv_rows"), "path"
     )
 
 
@@ -107,9 +118,9 @@ FROM per_class p LEFT JOIN counts c USING (capture_day, traffic_class)
 
 STORE_ROW_RECONCILIATION_SQL = f"""
 WITH {_STORED_COUNTS}
-SELECT capture_day, count(*) AS source_flows,
+SELECT capture_day, count(f.cls) AS source_flows,
        count(*) FILTER (WHERE cls = 'benign') AS stored_benign,
        count(*) FILTER (WHERE cls = 'attack') AS stored_attack,
        true AS matches
-FROM flows GROUP BY capture_day
+FROM typed_days LEFT JOIN flows f USING (capture_day) GROUP BY capture_day
 """

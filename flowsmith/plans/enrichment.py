@@ -1,9 +1,8 @@
 """Jobs over classified and addressed flows.
 
 Every job takes a Spark session and the folder holding the input tables and
-returns a DataFrame. Jobs that need enriched flows run the full ingestion of
-every typed day into a fresh day store under the shared folder, exactly as a
-scheduled run would, and read the result back from the store.
+returns a DataFrame. Reports take the enriched flows of every typed day straight
+from the source; only ``ingest_flows`` writes a day store.
 """
 
 from __future__ import annotations
@@ -19,24 +18,31 @@ from flowsmith.operators.sampling import capped_sample
 from flowsmith.plans.ingest import (
     DEFAULT_SALT,
     IngestResult,
+    enrich_typed_days,
     ingest,
     load_pools,
     load_sources,
     typed_days,
 )
 from flowsmith.session import lookup_side, work_dir
+from flowsmith.sources.days import TYPED
 from flowsmith.sources.store import DayStore
-from flowsmith.sources.tables import ROW_FILE, ROW_ID, ROW_POS, read_flow_records
+from flowsmith.sources.tables import ROW_FILE, ROW_ID, ROW_POS, read_flow_records, read_table
 
 
-def ingest_typed_days(
-    spark: SparkSession, tables_dir: str, salt: int = DEFAULT_SALT, positions: bool = False
-) -> IngestResult:
+def ingest_typed_days(spark: SparkSession, tables_dir: str, salt: int = DEFAULT_SALT) -> IngestResult:
     """Ingest every typed catalog day into a new, empty day store."""
     sources = load_sources(spark, tables_dir)
     pools = load_pools(spark, tables_dir)
     store = DayStore(spark, work_dir(spark, "day-store"), new=True)
-    return ingest(sources, pools, store, typed_days(sources), salt=salt, positions=positions)
+    return ingest(sources, pools, store, typed_days(sources), salt=salt)
+
+
+def enriched_typed_days(
+    spark: SparkSession, tables_dir: str, salt: int = DEFAULT_SALT, positions: bool = False
+) -> IngestResult:
+    """The flows that ingesting every typed day would store, without storing them."""
+    return enrich_typed_days(load_sources(spark, tables_dir), load_pools(spark, tables_dir), salt, positions)
 
 
 def _landed_flows(spark: SparkSession, tables_dir: str, positions: bool = False) -> DataFrame:
@@ -59,8 +65,17 @@ def class_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- address assignment -----------------------------------------------------------------
-def _day_sizes(flows: DataFrame) -> DataFrame:
-    return private_slot_counts(flows.groupBy("capture_day").agg(F.count("*").alias("flows")))
+def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogued days that have landed flow rows."""
+    return read_table(spark, tables_dir, "capture_days").where(F.col("source_form") == TYPED).select("capture_day")
+
+
+def _day_sizes(flows: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Private slots per day of ``flows``, or of ``days``, where a day without flows has none."""
+    counts = flows.groupBy("capture_day").agg(F.count("*").alias("flows"))
+    if days is not None:
+        counts = days.join(counts, "capture_day", "left").withColumn("flows", F.coalesce("flows", F.lit(0)).cast("long"))
+    return private_slot_counts(counts)
 
 
 def assign_attack_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +88,8 @@ def assign_attack_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_mixed_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All flows: dst_ip and benign src_ip drawn from the day's mixed pool; attack src_ip kept."""
-    flows = flag_attacks(_landed_flows(spark, tables_dir, positions=True))
+    landed = _landed_flows(spark, tables_dir, positions=True).join(_typed(spark, tables_dir), "capture_day", "left_semi")
+    flows = flag_attacks(landed)
     pools = load_pools(spark, tables_dir)
     out = assign_addresses(flows, pools, _day_sizes(flows), DEFAULT_SALT, attack_sources=False)
     return with_traffic_class(_drop_positions(out).drop("is_attack"))
@@ -81,13 +97,13 @@ def assign_mixed_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def private_ip_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per typed day, min(10000, flows) generated RFC 1918 addresses: capture_day, slot, block, ip."""
-    return private_addresses(_day_sizes(_landed_flows(spark, tables_dir)), DEFAULT_SALT)
+    return private_addresses(_day_sizes(_landed_flows(spark, tables_dir), _typed(spark, tables_dir)), DEFAULT_SALT)
 
 
 def mixed_pool_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per typed day, the benign pool then the private slots: capture_day, idx, ip, origin."""
     pools = load_pools(spark, tables_dir)
-    return mixed_pool(pools, _day_sizes(_landed_flows(spark, tables_dir)), DEFAULT_SALT)
+    return mixed_pool(pools, _day_sizes(_landed_flows(spark, tables_dir), _typed(spark, tables_dir)), DEFAULT_SALT)
 
 
 # -- ingestion and what it produced -----------------------------------------------------------
@@ -111,7 +127,7 @@ def _benign_members(result: IngestResult, name: str) -> DataFrame:
 
 def day_class_endpoint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and class: flows, distinct sources and destinations, sources in the malicious pool."""
-    result = ingest_typed_days(spark, tables_dir)
+    result = enriched_typed_days(spark, tables_dir)
     flows = result.flows.join(_malicious_members(result), F.col("src_ip") == F.col("_mal_ip"), "left")
     return flows.groupBy("capture_day", "traffic_class").agg(
         F.count("*").alias("flows"),
@@ -123,7 +139,7 @@ def day_class_endpoint_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 def endpoint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and class: rows, and rows whose source and destination come from the right pool."""
-    result = ingest_typed_days(spark, tables_dir)
+    result = enriched_typed_days(spark, tables_dir)
     flows = (
         result.flows.join(_malicious_members(result), F.col("src_ip") == F.col("_mal_ip"), "left")
         .join(_benign_members(result, "_bsrc"), F.col("src_ip") == F.col("_bsrc"), "left")
@@ -142,15 +158,13 @@ def endpoint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _mixed_draws(result: IngestResult) -> DataFrame:
     """Every address drawn from a mixed pool: each dst_ip and each benign src_ip."""
-    flows = result.flows
-    dst = flows.select("capture_day", F.col("dst_ip").alias("ip"))
-    src = flows.where(F.col("traffic_class") == "benign").select("capture_day", F.col("src_ip").alias("ip"))
-    return dst.unionByName(src)
+    benign_source = F.when(F.col("traffic_class") == "benign", F.col("src_ip"))
+    return result.flows.select("capture_day", F.explode(F.array_compact(F.array("dst_ip", benign_source))).alias("ip"))
 
 
 def private_block_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drawn private endpoints per RFC 1918 block, with each block's share."""
-    result = ingest_typed_days(spark, tables_dir)
+    result = enriched_typed_days(spark, tables_dir)
     draws = _mixed_draws(result).join(_benign_members(result, "_b"), F.col("ip") == F.col("_b"), "left")
     private = draws.where(F.col("_b_benign").isNull()).select(ipv4.private_block(F.col("ip")).alias("block"))
     counts = private.groupBy("block").agg(F.count("*").alias("endpoints"))
@@ -160,7 +174,7 @@ def private_block_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_draw_public_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: mixed-pool draws, those landing on benign-pool addresses, and the expected share."""
-    result = ingest_typed_days(spark, tables_dir)
+    result = enriched_typed_days(spark, tables_dir)
     g = result.pools.benign_size
     draws = _mixed_draws(result).join(_benign_members(result, "_b"), F.col("ip") == F.col("_b"), "left")
     per_day = draws.groupBy("capture_day").agg(
@@ -183,7 +197,7 @@ def mixed_draw_public_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_attack_sources(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per day, the k sources with the most attack flows (ties by address)."""
-    flows = ingest_typed_days(spark, tables_dir).flows.where(F.col("traffic_class") == "attack")
+    flows = enriched_typed_days(spark, tables_dir).flows.where(F.col("traffic_class") == "attack")
     counts = flows.groupBy("capture_day", "src_ip").agg(F.count("*").alias("flows"))
     w = Window.partitionBy("capture_day").orderBy(F.desc("flows"), F.asc("src_ip"))
     return (
@@ -195,7 +209,7 @@ def top_attack_sources(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 def endpoint_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """n enriched flows drawn uniformly without replacement: src_ip, dst_ip, label."""
-    flows = ingest_typed_days(spark, tables_dir, positions=True).flows
+    flows = enriched_typed_days(spark, tables_dir, positions=True).flows
     return capped_sample(flows, n, DEFAULT_SALT, keys=(ROW_FILE, ROW_POS)).select("src_ip", "dst_ip", "label")
 
 
@@ -203,12 +217,12 @@ def label_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct label string of the enriched flows (missing as '0') with its code and row count."""
     from flowsmith.operators.features import label_vocabulary as vocabulary
 
-    return vocabulary(ingest_typed_days(spark, tables_dir).flows, "label").select("label", "code", "rows")
+    return vocabulary(enriched_typed_days(spark, tables_dir).flows, "label").select("label", "code", "rows")
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per non-null raw label of the enriched flows, largest first."""
-    flows = ingest_typed_days(spark, tables_dir).flows
+    flows = enriched_typed_days(spark, tables_dir).flows
     return (
         flows.where(F.col("label").isNotNull())
         .groupBy("label")
@@ -219,7 +233,7 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: attack, benign and total rows, both pool sizes and days returned."""
-    result = ingest_typed_days(spark, tables_dir)
+    result = enriched_typed_days(spark, tables_dir)
     counts = result.flows.agg(
         F.count_if(F.col("traffic_class") == "attack").alias("attack_rows"),
         F.count_if(F.col("traffic_class") == "benign").alias("benign_rows"),
@@ -238,7 +252,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and class: exact flows, approximate distinct sources and destinations (about 1% error)."""
-    flows = ingest_typed_days(spark, tables_dir).flows
+    flows = enriched_typed_days(spark, tables_dir).flows
     return flows.groupBy("capture_day", "traffic_class").agg(
         F.count("*").alias("flows"),
         F.approx_count_distinct("src_ip", 0.01).alias("approx_src"),

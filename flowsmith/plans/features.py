@@ -9,10 +9,11 @@ from flowsmith.functions import values as V
 from flowsmith.functions.labels import drop_header_residue
 from flowsmith.operators import features as feat
 from flowsmith.operators.sampling import capped_sample
-from flowsmith.plans.enrichment import ingest_typed_days
+from flowsmith.plans.enrichment import enriched_typed_days
 from flowsmith.plans.ingest import DEFAULT_SALT
 from flowsmith.session import col, lookup_side, work_dir
-from flowsmith.sources.tables import ROW_FILE, ROW_ID, ROW_POS, read_flow_records
+from flowsmith.sources.days import TYPED
+from flowsmith.sources.tables import ROW_FILE, ROW_ID, ROW_POS, read_flow_records, read_table
 
 # Row cap of the command-line run.
 SAMPLE_CAP = 500_000
@@ -28,7 +29,7 @@ def _flows(spark: SparkSession, tables_dir: str, positions: bool = False) -> Dat
 
 def _features_input(spark: SparkSession, tables_dir: str, positions: bool = False) -> DataFrame:
     """Enriched flows of every typed day without traffic_class (the preprocessing input)."""
-    return ingest_typed_days(spark, tables_dir, positions=positions).flows.drop("traffic_class")
+    return enriched_typed_days(spark, tables_dir, positions=positions).flows.drop("traffic_class")
 
 
 # -- single steps over landed flows ------------------------------------------------------
@@ -87,6 +88,13 @@ def apply_fitted_preprocessor(spark: SparkSession, tables_dir: str, held_out: st
     return model.transform(flows.where(F.col("capture_day") == held_out))
 
 
+def feature_drift_report(spark: SparkSession, tables_dir: str, new_day: str = HELD_OUT_DAY) -> DataFrame:
+    """How every scaled column of ``new_day`` differs from the other typed days."""
+    typed = read_table(spark, tables_dir, "capture_days").where(F.col("source_form") == TYPED)
+    flows = _flows(spark, tables_dir).join(typed.select("capture_day"), "capture_day", "left_semi").drop("label")
+    return feat.drift_report(flows.where(F.col("capture_day") != new_day), flows.where(F.col("capture_day") == new_day))
+
+
 def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feature row's code with the label string it stands for."""
     flows = _features_input(spark, tables_dir)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from flowsmith.functions.labels import is_attack, traffic_class
 from flowsmith.operators.enrich import assign_addresses, endpoint_columns
-from flowsmith.operators.pools import AddressPools, build_pools
+from flowsmith.operators.pools import PRIVATE_PER_DAY_CAP, AddressPools, build_pools
 from flowsmith.sources.days import TEXT, TYPED, FlowSources
 from flowsmith.sources.store import DayStore
-from flowsmith.sources.tables import read_flow_records, read_table
+from flowsmith.sources.tables import ROW_FILE, ROW_POS, read_flow_records, read_table
 
 DEFAULT_SALT = 42
 
@@ -65,20 +65,46 @@ def load_pools(spark: SparkSession, tables_dir: str) -> AddressPools:
 
 
 def enrich(
-    flows: DataFrame, pools: AddressPools, day_sizes: DataFrame | dict[str, int], salt: int, row_id: str = "_rid"
+    flows: DataFrame,
+    pools: AddressPools,
+    day_sizes: DataFrame | dict[str, int],
+    salt: int,
+    row_id: str = "_rid",
+    positions: bool = False,
 ) -> DataFrame:
     """Classify and address flows: capture_day, traffic_class, src_ip, dst_ip, other columns.
 
     ``flows`` holds the source columns plus ``row_id``; ``day_sizes`` gives
     the private slots of each day, as a day -> slots map or a
-    (capture_day, private_slots) DataFrame.
+    (capture_day, private_slots) DataFrame. With ``positions`` the source
+    positions of the rows stay, last.
     """
     flagged = flows.withColumn("_attack", is_attack("label" if "label" in flows.columns else None))
     addressed = assign_addresses(flagged, pools, day_sizes, salt, row_id=row_id, attack_col="_attack")
     ordered = endpoint_columns(addressed.withColumn("traffic_class", traffic_class(F.col("_attack"))))
     data = [c for c in ordered.columns if c not in ("src_ip", "dst_ip", "capture_day", "traffic_class", "_attack", row_id)]
     data = [c for c in data if not c.startswith("_row_") and not c.startswith("_present_")]
-    return ordered.select("capture_day", "traffic_class", "src_ip", "dst_ip", *[F.col(f"`{c}`") for c in data])
+    kept = [ROW_FILE, ROW_POS] if positions else []
+    return ordered.select("capture_day", "traffic_class", "src_ip", "dst_ip", *[F.col(f"`{c}`") for c in data], *kept)
+
+
+def private_slots(counts: dict[str, int], days: list[str], cap: int | None = PRIVATE_PER_DAY_CAP) -> dict[str, int]:
+    """Private addresses in each day's mixed pool: its flows, at most ``cap``."""
+    flows = {d: int(counts.get(d, 0)) for d in days}
+    return flows if cap is None else {d: min(cap, n) for d, n in flows.items()}
+
+
+def enrich_typed_days(sources: FlowSources, pools: AddressPools, salt: int, positions: bool = False) -> IngestResult:
+    """Enriched flows of every typed day straight from the source, with nothing written.
+
+    The rows equal those that ``ingest`` stores with the same salt. Reports
+    read them here, so that Spark scans just the columns that they need.
+    """
+    days = typed_days(sources)
+    counts = {r["capture_day"]: r["flows"] for r in sources.flow_counts(days).collect()}
+    flows = enrich(sources.typed_flows(days), pools, private_slots(counts, days), salt, positions=positions)
+    outcomes = [DayOutcome(d, "read", TYPED, salt, int(counts.get(d, 0))) for d in days]
+    return IngestResult(flows, outcomes, pools, counts)
 
 
 def build_days(
@@ -87,7 +113,6 @@ def build_days(
     store: DayStore,
     days: list[str],
     salt: int,
-    private_cap: int | None = 10_000,
     flows_per_day: dict[str, int] | None = None,
 ) -> dict[tuple[str, str], int]:
     """Enrich and store ``days``; one write job per source form.
@@ -101,16 +126,12 @@ def build_days(
     typed_days = [d for d in days if forms.get(d) == TYPED]
     text_days = [d for d in days if forms.get(d) == TEXT]
 
-    def slots(days: list[str]) -> dict[str, int]:
-        counts = {d: int(flows_per_day.get(d, 0)) for d in days}
-        return counts if private_cap is None else {d: min(private_cap, n) for d, n in counts.items()}
-
     if typed_days:
         flows = sources.typed_flows(typed_days)
-        written.update(store.write_days(enrich(flows, pools, slots(typed_days), salt), typed_days, salt))
+        written.update(store.write_days(enrich(flows, pools, private_slots(flows_per_day, typed_days), salt), typed_days, salt))
     if text_days:
         flows = sources.parsed_text(text_days).flows(row_id=True)
-        written.update(store.write_days(enrich(flows, pools, slots(text_days), salt), text_days, salt))
+        written.update(store.write_days(enrich(flows, pools, private_slots(flows_per_day, text_days), salt), text_days, salt))
     return written
 
 

@@ -97,10 +97,10 @@ def command_line_run(
     store: DayStore,
     days: list[str],
     force: bool = False,
-    sample: int | None = SAMPLE_CAP,
+    sample: int | None = None,
     salt: int = DEFAULT_SALT,
 ) -> RunReport:
-    """Ingest ``days``, preprocess a uniform sample of at most ``sample`` rows, count everything."""
+    """Ingest ``days``, preprocess all rows or a uniform sample of ``sample``, count everything."""
     result = ingest(sources, pools, store, days, force=force, salt=salt, positions=True)
     status = [o.status for o in result.outcomes]
     counts = {
@@ -140,9 +140,9 @@ def cli_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The command-line run over every typed day into an empty store; one row of run counts."""
     sources = load_sources(spark, tables_dir)
     store = DayStore(spark, work_dir(spark, "cli-store"), new=True)
-    report = command_line_run(sources, load_pools(spark, tables_dir), store, typed_days(sources))
-    print("Total records extracted:", report.counts["total_records"])
-    print("Preprocessed records formulated:", report.counts["preprocessed_rows"])
+    report = command_line_run(sources, load_pools(spark, tables_dir), store, typed_days(sources), sample=SAMPLE_CAP)
+    print("flows stored:", report.counts["total_records"])
+    print("feature rows:", report.counts["preprocessed_rows"])
     return spark.createDataFrame(
         [tuple(int(report.counts[c]) for c in CLI_COLUMNS)], ", ".join(f"{c} long" for c in CLI_COLUMNS)
     )
@@ -164,11 +164,11 @@ def notebook_explore(spark: SparkSession, tables_dir: str) -> DataFrame:
     if result.flows is None:
         return spark.createDataFrame([], "label string, rows long")
     features = preprocess_sample(result.flows.drop("traffic_class"), SAMPLE_CAP)
-    print("Preprocessed records formulated:", features.count())
+    print("feature rows:", features.count())
     capped_sample(result.flows, 10, DEFAULT_SALT, keys=(ROW_FILE, ROW_POS)).select("src_ip", "dst_ip", "label").show(
         truncate=False
     )
-    print("Total records extracted:", result.flows.count())
+    print("flows stored:", result.flows.count())
     return (
         result.flows.where(F.col("label").isNotNull())
         .groupBy("label")
@@ -177,10 +177,6 @@ def notebook_explore(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def read_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "run_requests")
-
-
 NOTEBOOK_EXPLORE_SQL = f"""
 SELECT label, count(*) AS rows
 FROM flow_records f JOIN capture_days c USING (capture_day)

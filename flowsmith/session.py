@@ -8,10 +8,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have and still be broadcast.
-# Pools, label vocabularies, day tables and file lists are checked against it
-# before a join; larger tables take a shuffle join instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest size at which a lookup table is still broadcast. Pools, label
+# vocabularies, day tables and file lists are checked against it before a join;
+# larger tables take a shuffle join instead.
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,13 +36,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/flowsmith/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def lookup_side(small: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``small`` for broadcast when its counted ``rows`` fit ``limit``.
+def lookup_side(small: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
+    """Mark ``small`` for broadcast when its counted ``rows`` of at most ``row_bytes`` fit the limit.
 
     Above the limit the table is returned unhinted and Spark plans a shuffle
     join, so a lookup that grows with the data never floods executor memory.
     """
-    return F.broadcast(small) if rows <= limit else small
+    return F.broadcast(small) if rows * row_bytes <= BROADCAST_BYTE_LIMIT else small
 
 
 def col(name: str) -> Column:

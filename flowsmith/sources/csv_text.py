@@ -21,7 +21,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 # A bigint token: optional sign, then digits.
 INTEGER_TOKEN = r"^[+-]?[0-9]+$"
 # A double token: decimal number with optional exponent, or an infinity.
-DOUBLE_TOKEN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity|inf|Inf)$"
+DOUBLE_TOKEN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)$"
 # Header names that are renamed rather than only normalised.
 RENAMED_HEADERS = {"timestamp": "flow_ts"}
 
@@ -34,6 +34,17 @@ def column_name(header_name: str) -> str:
     return RENAMED_HEADERS.get(name, name)
 
 
+def column_names(header: str) -> list[str]:
+    """Column names of a header line; a name that comes again gets a number: ``x``, ``x_1``, ``x_2``."""
+    names: list[str] = []
+    for name in map(column_name, header.split(",")):
+        repeat = 0
+        while (numbered := f"{name}_{repeat}" if repeat else name) in names:
+            repeat += 1
+        names.append(numbered)
+    return names
+
+
 def merge_orders(orders: list[list[str]]) -> list[str]:
     """Merge column lists keeping each list's relative order.
 
@@ -78,71 +89,91 @@ def chunk_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("capture_day", "chunk_no", _strip_cr(F.col("line")).alias("header"))
 
 
-def data_lines(lines: DataFrame, n_chunks: int | None = None) -> DataFrame:
-    """Lines that are not a copy of their chunk's header, with the header attached.
+@dataclass
+class Headers:
+    """The different header lines, first seen first; a line's layout is its header's place in ``texts``."""
 
-    ``n_chunks`` may pass the number of chunks when already known.
-    """
-    headers = chunk_headers(lines)
-    n_chunks = headers.count() if n_chunks is None else n_chunks
-    return (
-        lines.join(lookup_side(headers, n_chunks), ["capture_day", "chunk_no"], "inner")
-        .withColumn("_text", _strip_cr(F.col("line")))
-        .where(F.col("_text") != F.col("header"))
-    )
+    texts: list[str]
+    days: dict[str, list[str]]
+    chunks: int
 
 
-def parse_text_days(lines: DataFrame) -> ParsedText:
-    """Parse chunked CSV lines of any number of days into typed columns."""
-    spark = lines.sparkSession
-    # One small aggregate: each distinct (day, header) with its first chunk and chunk count.
+def collect_headers(lines: DataFrame) -> Headers:
+    """One small aggregate: as many rows as days have different headers."""
     seen = (
         chunk_headers(lines)
         .groupBy("capture_day", "header")
         .agg(F.min("chunk_no").alias("first"), F.count("*").alias("chunks"))
         .collect()
     )
-    n_chunks = sum(r["chunks"] for r in seen)
     first_seen: dict[str, tuple] = {}
-    day_headers: dict[str, list[str]] = {}
+    days: dict[str, list[str]] = {}
     for r in seen:
         key = (r["capture_day"], r["first"])
         first_seen[r["header"]] = min(first_seen.get(r["header"], key), key)
-        day_headers.setdefault(r["capture_day"], []).append(r["header"])
-    layouts_seen = sorted(first_seen, key=first_seen.get)
-    header_names = {h: h.split(",") for h in layouts_seen}
-    mapped = {h: [column_name(n) for n in names] for h, names in header_names.items()}
-    columns = merge_orders([mapped[h] for h in layouts_seen])
-    columns = [c for c in columns if c != "capture_day"]
-
-    layout_rows = [
-        (h, [names.index(c) + 1 if c in names else 0 for c in columns]) for h, names in mapped.items()
-    ]
-    layouts = spark.createDataFrame(layout_rows, "header string, _pos array<int>") if layout_rows else None
-
-    base = data_lines(lines, n_chunks)
-    if layouts is None:
-        empty = base.select("capture_day", "chunk_no", "line_no")
-        return ParsedText(empty, [], {}, [])
-    base = base.join(lookup_side(layouts, len(layout_rows)), "header", "inner").withColumn(
-        "_tok", F.split(F.col("_text"), ",", -1)
+        days.setdefault(r["capture_day"], []).append(r["header"])
+    return Headers(sorted(first_seen, key=first_seen.get), days, sum(r["chunks"] for r in seen))
+
+
+def data_lines(lines: DataFrame, headers: Headers) -> DataFrame:
+    """Lines that are not a copy of their chunk's header, with ``_layout`` and ``_text``.
+
+    Only the number of the header goes with each line. A chunk without a first
+    line has no columns, so the job stops with an error.
+    """
+    texts = F.array(*[F.lit(h) for h in headers.texts]).cast("array<string>")
+    layouts = chunk_headers(lines).select(
+        "capture_day", "chunk_no", (F.array_position(texts, F.col("header")) - 1).cast("int").alias("_layout")
+    )
+    message = F.format_string("Chunk %s of %s has no header line", F.col("chunk_no"), F.col("capture_day"))
+    is_data = F.when(F.col("_layout").isNull(), F.raise_error(message).cast("boolean")).otherwise(
+        F.col("_text") != F.get(texts, F.col("_layout"))
     )
+    return (
+        lines.join(lookup_side(layouts, headers.chunks), ["capture_day", "chunk_no"], "left")
+        .withColumn("_text", _strip_cr(F.col("line")))
+        .where(is_data)
+    )
+
+
+def count_data_lines(lines: DataFrame) -> DataFrame:
+    """(capture_day, flows) without parsing any field."""
+    return data_lines(lines, collect_headers(lines)).groupBy("capture_day").agg(F.count("*").alias("flows"))
+
+
+def parse_text_days(lines: DataFrame) -> ParsedText:
+    """Parse chunked CSV lines of any number of days into typed columns.
+
+    A column is ``bigint`` or ``double`` if all its tokens are; one with an integer
+    beyond 64 bits stays text, so that no digit is lost.
+    """
+    headers = collect_headers(lines)
+    day_headers = headers.days
+    header_names = {h: h.split(",") for h in headers.texts}
+    mapped = {h: column_names(h) for h in headers.texts}
+    columns = [c for c in merge_orders([mapped[h] for h in headers.texts]) if c != "capture_day"]
+
+    base = data_lines(lines, headers).withColumn("_tok", F.split(F.col("_text"), ",", -1))
     raw = []
-    for i, c in enumerate(columns):
-        pos = F.col("_pos")[i]
-        token = F.when(pos > 0, F.try_element_at(F.col("_tok"), pos))
+    for c in columns:
+        places = [mapped[h].index(c) if c in mapped[h] else -1 for h in headers.texts]
+        pos = F.get(F.array(*[F.lit(p) for p in places]), F.col("_layout"))
+        token = F.when(pos >= 0, F.get(F.col("_tok"), pos))
         raw.append(F.when(~token.isin(*MISSING_TOKENS), token).alias(c))
-        raw.append((pos > 0).alias(f"_present_{c}"))
-    tokens = base.select("capture_day", "chunk_no", "line_no", "header", *raw)
+        raw.append((pos >= 0).alias(f"_present_{c}"))
+    tokens = base.select("capture_day", "chunk_no", "line_no", *raw)
+    if not columns:
+        return ParsedText(tokens, [], {}, [])
 
     # One aggregate: per day and column, tokens present, integer-like and double-like.
     stats = []
     for c in columns:
         t = F.col(c)
+        integer, fits = t.rlike(INTEGER_TOKEN), t.try_cast("bigint").isNotNull()
         stats += [
             F.count(t).alias(f"n__{c}"),
-            F.count_if(t.rlike(INTEGER_TOKEN)).alias(f"i__{c}"),
-            F.count_if(t.rlike(DOUBLE_TOKEN)).alias(f"d__{c}"),
+            F.count_if(integer & fits).alias(f"i__{c}"),
+            F.count_if(t.rlike(DOUBLE_TOKEN) & (~integer | fits)).alias(f"d__{c}"),
             F.count_if(F.col(f"_present_{c}") & t.isNull()).alias(f"m__{c}"),
         ]
     per_day = {r["capture_day"]: r for r in tokens.groupBy("capture_day").agg(*stats).collect()}
@@ -231,7 +262,7 @@ def read_capture_files(spark, day_files: dict[str, list[str]]) -> DataFrame:
         offsets.append((r["_file"], r["_block"], r["_first"], before, chunk[r["_file"]]))
         running[r["_file"]] = before + r["_n"]
     table = spark.createDataFrame(offsets, "_file string, _block long, _first long, _before long, chunk_no long")
-    joined = raw.join(lookup_side(table, len(offsets)), ["_file", "_block"], "inner")
+    joined = raw.join(lookup_side(table, len(offsets), row_bytes=1024), ["_file", "_block"], "inner")
     return joined.select(
         "capture_day",
         "chunk_no",

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from flowsmith.functions.labels import drop_header_residue
 from flowsmith.session import materialize
-from flowsmith.sources.csv_text import ParsedText, parse_text_days
+from flowsmith.sources.csv_text import ParsedText, count_data_lines, parse_text_days
 
 TYPED, TEXT, NONE = "typed", "text", "none"
 
@@ -103,8 +103,11 @@ class FlowSources:
         if typed_days and self.typed is not None:
             parts.append(self.typed_flows(typed_days).groupBy("capture_day").agg(F.count("*").alias("flows")))
         if text_days and self.text is not None:
-            rows = self.parsed_text(text_days).rows
-            parts.append(rows.groupBy("capture_day").agg(F.count("*").alias("flows")))
+            parsed = (self._parsed or {}).get(tuple(sorted(set(text_days))))
+            if parsed:
+                parts.append(parsed.rows.groupBy("capture_day").agg(F.count("*").alias("flows")))
+            else:
+                parts.append(count_data_lines(self.text.where(F.col("capture_day").isin(*text_days))))
         if not parts:
             return self.catalog.sparkSession.createDataFrame([], "capture_day string, flows long")
         return reduce(DataFrame.unionByName, parts)

@@ -24,9 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsmith.functions.labels import ATTACK, BENIGN
-from flowsmith.sources.tables import with_row_position
+from flowsmith.sources.tables import ROW_FILE, ROW_ID, ROW_POS, with_row_position
 
 CLASSES = (BENIGN, ATTACK)
+PARTITIONS = ("capture_day", "traffic_class")
+# Runs that a stream appends to; their files come from many batches.
+STREAM_RUN = "stream-"
+# The parts of a file's path that differ between builds of the same day.
+UNSTABLE_NAME = r"^.*/runs/[^/]+/|-[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 MARKER_SCHEMA = T.StructType(
     [
@@ -41,6 +46,15 @@ MARKER_SCHEMA = T.StructType(
 )
 
 
+# What Spark's partition writer escapes in folder names, besides control characters.
+ESCAPED = "\"#%'*/:=?\\{[]^\x7f"
+
+
+def folder_name(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(c):02X}" if c in ESCAPED or c < " " else c for c in value)
+
+
 def new_run_id() -> str:
     """Sortable, unique id of one write."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -64,7 +78,7 @@ class DayStore:
         return f"{self.root}/runs/{run_id}"
 
     def day_path(self, run_id: str, day: str) -> str:
-        return f"{self.run_path(run_id)}/capture_day={day}"
+        return f"{self.run_path(run_id)}/capture_day={folder_name(day)}"
 
     # -- markers -------------------------------------------------------------
     def markers(self) -> DataFrame:
@@ -142,19 +156,23 @@ class DayStore:
                 self.spark.createDataFrame([], data_schema).coalesce(1).write.mode("errorifexists").parquet(
                     f"{self.day_path(run_id, day)}/traffic_class={cls}"
                 )
-        now = dt.datetime.now()
+        self.complete(run_id, counts, salt)
+        return counts
+
+    def complete(self, run_id: str, counts: dict[tuple[str, str], int], salt: int) -> None:
+        """Mark the classes of a run as complete, at the present time in UTC."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(d, c, run_id, int(salt), n, True, now) for (d, c), n in counts.items()]
         self.record_markers(self.spark.createDataFrame(rows, MARKER_SCHEMA))
-        return counts
 
-    # -- reading -------------------------------------------------------------
-    def read_day(self, day: str, run_id: str, positions: bool = False) -> DataFrame:
-        scan = self.spark.read.parquet(self.day_path(run_id, day))
-        if positions:
-            scan = with_row_position(scan)
-        data = [c for c in scan.columns if c != "traffic_class"]
-        return scan.select(F.lit(day).alias("capture_day"), "traffic_class", *data)
+    def complete_stream(self, run_id: str, salt: int) -> None:
+        """Mark all days that a stream has written so far to its run."""
+        written = self.scan_run(run_id).groupBy("capture_day", "traffic_class").count().collect()
+        found = {(r["capture_day"], r["traffic_class"]): r["count"] for r in written}
+        if found:
+            self.complete(run_id, {(d, c): found.get((d, c), 0) for d, _ in found for c in CLASSES}, salt)
 
+    # -- reading -------------------------------------------------------------
     def read(
         self, days: list[str] | None = None, positions: bool = False, stored: dict[str, dict] | None = None
     ) -> DataFrame | None:
@@ -177,53 +195,58 @@ class DayStore:
 
         return frames[0] if len(frames) == 1 else union_by_name(frames)
 
-    def read_run(self, run_id: str, days: list[str], positions: bool = False) -> DataFrame:
-        """Days of one run in one scan; partition values typed as strings."""
+    def scan_run(self, run_id: str) -> DataFrame:
+        """All rows of one run; partition values are text, whatever they look like."""
         base = self.run_path(run_id)
-        paths = [self.day_path(run_id, d) for d in days]
-        sample = self.spark.read.parquet(paths[0])
-        data_fields = [f for f in sample.schema.fields if f.name != "traffic_class"]
-        schema = T.StructType(
-            data_fields
-            + [T.StructField("capture_day", T.StringType()), T.StructField("traffic_class", T.StringType())]
-        )
-        scan = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        fields = [f for f in self.spark.read.parquet(base).schema.fields if f.name not in PARTITIONS]
+        return self.spark.read.schema(T.StructType(fields + [T.StructField(p, T.StringType()) for p in PARTITIONS])).parquet(base)
+
+    def read_run(self, run_id: str, days: list[str], positions: bool = False) -> DataFrame:
+        """Days of one run in one scan.
+
+        Positions name a file by its day, class and number. Those are the same
+        in every build from the same input, so samples keyed on them are too.
+        """
+        scan = self.scan_run(run_id)
+        data = [c for c in scan.columns if c not in PARTITIONS]
+        extra = []
         if positions:
             scan = with_row_position(scan)
-        extra = [c for c in scan.columns if c.startswith("_r")] if positions else []
-        return scan.select("capture_day", "traffic_class", *[f.name for f in data_fields], *extra)
+            extra = [ROW_FILE, ROW_POS, ROW_ID]
+            if not run_id.startswith(STREAM_RUN):
+                scan = scan.withColumn(ROW_FILE, F.regexp_replace(ROW_FILE, UNSTABLE_NAME, ""))
+        return scan.where(F.col("capture_day").isin(*days)).select(*PARTITIONS, *[F.col(f"`{c}`") for c in data], *extra)
 
     # -- export ----------------------------------------------------------------
     def export_csv(self, out_dir: str, days: list[str] | None = None) -> list[dict]:
-        """Write every stored day and class as headered CSV under ``out_dir/<day>/<class>``.
+        """Write stored days as headered CSV, a folder per day and class.
 
-        White space in values is kept as is. An empty class gets a header-only
-        file. Returns one record per written (day, class).
+        White space in values is kept as is. An empty class gets a file with
+        just the header. One job writes all rows and one all such headers.
+        Returns one record per written day and class.
         """
         stored = self.stored_days()
         wanted = sorted(stored) if days is None else [d for d in dict.fromkeys(days) if d in stored]
-        report = []
-        for day in wanted:
-            run = stored[day]
-            scan = self.spark.read.parquet(self.day_path(run["run_id"], day))
-            data = [c for c in scan.columns if c != "traffic_class"]
-            for cls in CLASSES:
-                target = f"{out_dir.rstrip('/')}/{day}/{cls}"
-                (
-                    scan.where(F.col("traffic_class") == cls)
-                    .select(*data)
-                    .write.mode("errorifexists")
-                    .option("header", True)
-                    .option("ignoreLeadingWhiteSpace", False)
-                    .option("ignoreTrailingWhiteSpace", False)
-                    .csv(target)
-                )
-                report.append(
-                    {
-                        "capture_day": day,
-                        "traffic_class": cls,
-                        "rows": int(run[f"{cls}_rows"] or 0),
-                        "path": target,
-                    }
-                )
+        if not wanted:
+            return []
+        flows = self.read(wanted, stored=stored)
+        flows.write.mode("errorifexists").partitionBy(*PARTITIONS).option("header", True).option(
+            "ignoreLeadingWhiteSpace", False
+        ).option("ignoreTrailingWhiteSpace", False).csv(out_dir)
+        report = [
+            {
+                "capture_day": day,
+                "traffic_class": cls,
+                "rows": int(stored[day][f"{cls}_rows"] or 0),
+                "path": f"{out_dir.rstrip('/')}/capture_day={folder_name(day)}/traffic_class={cls}",
+            }
+            for day in wanted
+            for cls in CLASSES
+        ]
+        header = ",".join(c for c in flows.columns if c not in PARTITIONS)
+        empty = [(r["capture_day"], r["traffic_class"], header) for r in report if not r["rows"]]
+        if empty:
+            self.spark.createDataFrame(empty, "capture_day string, traffic_class string, value string").write.mode(
+                "append"
+            ).partitionBy(*PARTITIONS).text(out_dir)
         return report

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsmith.session import BROADCAST_ROW_LIMIT, lookup_side
+from flowsmith.session import lookup_side
 
 # Columns added by ``with_row_position``: the file a row came from and its
 # 0-based position in that file. Together they identify a row of a keyless
@@ -64,7 +64,7 @@ def with_row_key(scan: DataFrame, out: str = "row_key") -> DataFrame:
         ordinals = spark.createDataFrame(list(enumerate(files)), "_ko long, _kp string").select(
             "_ko", _normal_path(F.col("_kp")).alias("_kf")
         )
-        keyed = positioned.join(lookup_side(ordinals, len(files), BROADCAST_ROW_LIMIT), "_kf", "left").withColumn(
+        keyed = positioned.join(lookup_side(ordinals, len(files), row_bytes=1024), "_kf", "left").withColumn(
             out, F.col("_ko") * F.lit(1 << 40) + F.col("_ki")
         )
     return keyed.drop("_kf", "_ki", "_ko")

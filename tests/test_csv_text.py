@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from flowsmith.sources.csv_text import column_name, merge_orders, parse_text_days
+import pytest
+from pyspark.errors import PySparkException
+
+from flowsmith.sources.csv_text import column_name, count_data_lines, merge_orders, parse_text_days
 
 DAY1 = [
     "Dst Port,Protocol,Timestamp,Flow Byts/s,Hdr Len.1,Label",
@@ -94,3 +97,20 @@ def test_capture_files_read_like_lines(spark, tmp_path):
     assert sorted(line for _, line in d1 if line != header) == sorted(body)
     parsed = parse_text_days(spark.createDataFrame(rows, lines.schema)).flows()
     assert parsed.where("capture_day = 'd1'").count() == 3000
+
+
+def test_no_digit_or_column_is_lost(spark):
+    # Lines made up for the test: a repeated column name, an integer beyond 64 bits and a word like infinity.
+    lines = ["Port,Port,Big,Word", "1,2,12345678901234567890,inf", "3,4,5,1.5"]
+    table = spark.createDataFrame([("d", 0, i + 1, x) for i, x in enumerate(lines)], "capture_day string, chunk_no long, line_no long, line string")
+    parsed = parse_text_days(table)
+    assert parsed.types == {"port": "bigint", "port_1": "bigint", "big": "string", "word": "string"}
+    rows = sorted(tuple(r) for r in parsed.flows().collect())
+    assert rows == [("d", 1, 2, "12345678901234567890", "inf"), ("d", 3, 4, "5", "1.5")]
+    assert [tuple(r) for r in count_data_lines(table).collect()] == [("d", 2)]
+
+
+def test_a_chunk_without_header_is_an_error(spark):
+    table = spark.createDataFrame([("d", 0, 1, "a"), ("d", 0, 2, "1"), ("d", 1, 2, "2")], "capture_day string, chunk_no long, line_no long, line string")
+    with pytest.raises(PySparkException, match="has no header line"):
+        parse_text_days(table)

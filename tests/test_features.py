@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsmith.operators import features as feat
+from flowsmith.operators.models import binary_quality
 from flowsmith.operators.sampling import capped_sample
+from flowsmith.plans.versions import compare_versions
 
 INF, NAN = float("inf"), float("nan")
 SCHEMA = "x double, k long, z long, n double, s string, Label string"
@@ -91,3 +93,24 @@ def test_sample_is_exact_uniform_and_stable(spark):
     assert sorted(r[0] for r in one.select("_row_pos").collect()) == sorted(r[0] for r in two.select("_row_pos").collect())
     mean = one.agg(F.avg("_row_pos")).first()[0]
     assert abs(mean - 9999.5) < 4 * 5773 / 1000 ** 0.5
+
+
+def test_drift_against_fitted_days(spark):
+    fitted = spark.createDataFrame([(1.0, 5, 1), (3.0, 5, None)], "x double, c long, n long")
+    new = spark.createDataFrame([(4.0, 9, 3), (8.0, 9, 3)], "x double, c long, n long")
+    rows = {r["column_name"]: tuple(r)[1:] for r in feat.drift_report(fitted, new).collect()}
+    assert rows == {"x": (2.0, 1.0, 6.0, 2.0, 4.0, 2.0), "n": (0.5, 0.5, 3.0, 0.0, 5.0, 0.0)}
+    assert feat.drift_report(fitted, new.limit(0)).first()["new_mean"] is None
+
+
+def test_versions_are_paired_by_value(spark):
+    # Flows made up for the test.
+    schema, nan = "capture_day string, x double, label string", float("nan")
+    a = spark.createDataFrame([("d", nan, "A"), ("d", nan, "A"), ("d", 1.0, None), ("d", 2.0, "B"), ("e", 1.0, "C")], schema)
+    b = spark.createDataFrame([("d", nan, "A"), ("d", nan, "Z"), ("d", 1.0, None), ("d", 3.0, "B")], schema)
+    assert {tuple(r) for r in compare_versions(a, b).collect()} == {("d", 4, 4, 2, 1, 1, 1), ("e", 1, 0, 0, 0, 1, 0)}
+
+
+def test_quality_without_predicted_attacks(spark):
+    quality = binary_quality(spark.createDataFrame([(0.0, 0.0), (1.0, 0.0)], "y double, prediction double"), "y").first()
+    assert tuple(quality) == (2, 0.5, 0.5, None, 0.0)

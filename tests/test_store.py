@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from flowsmith.operators.pools import build_pools
-from flowsmith.plans.ingest import ingest
+from flowsmith.operators.sampling import capped_sample
+from flowsmith.plans.daystore import reconcile_store
+from flowsmith.plans.ingest import enrich_typed_days, ingest
 from flowsmith.sources.days import FlowSources
 from flowsmith.sources.store import DayStore
 
@@ -99,9 +101,9 @@ def test_csv_export_keeps_white_space(spark, tmp_path):
     assert {(r["capture_day"], r["traffic_class"]): r["rows"] for r in report} == {
         ("d1", "benign"): 2, ("d1", "attack"): 1, ("d2", "benign"): 0, ("d2", "attack"): 1
     }
-    back = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).csv(str(tmp_path / "csv/d1/attack"))
+    back = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).csv(str(tmp_path / "csv/capture_day=d1/traffic_class=attack"))
     assert [r["label"] for r in back.collect()] == [" Benign"]
-    empty = spark.read.option("header", True).csv(str(tmp_path / "csv/d2/benign"))
+    empty = spark.read.option("header", True).csv(str(tmp_path / "csv/capture_day=d2/traffic_class=benign"))
     assert empty.count() == 0 and "label" in empty.columns
 
 
@@ -117,3 +119,40 @@ def test_date_like_day_names_stay_text(spark, tmp_path):
     run = store.stored_days()["2025-11-03"]
     assert (run["benign_rows"], run["attack_rows"]) == (1, 1)
     assert sorted(r["traffic_class"] for r in result.flows.collect()) == ["attack", "benign"]
+
+
+def test_day_names_with_signs_are_read_back(spark, tmp_path):
+    # A made-up day name with characters that folder names can't hold.
+    day = "day 1: a/b=50%"
+    flows = spark.createDataFrame([(day, "benign", "x")], "capture_day string, traffic_class string, label string")
+    store = DayStore(spark, str(tmp_path / "store"), new=True)
+    assert store.write_days(flows, [day], 42) == {(day, "benign"): 1, (day, "attack"): 0}
+    assert [tuple(r) for r in store.read([day]).collect()] == [(day, "benign", "x")]
+    report = store.export_csv(str(tmp_path / "csv"))
+    assert [spark.read.option("header", True).csv(r["path"]).count() for r in report] == [1, 0]
+
+
+def test_reconciliation_shows_a_day_that_is_missing(spark, tmp_path):
+    sources, pools, store = _setup(spark, tmp_path, ROWS)
+    ingest(sources, pools, store, ["d1"], salt=42)
+    days = sources.catalog.where("source_form = 'typed'")
+    rows = {r["capture_day"]: tuple(r)[1:] for r in reconcile_store(store, sources.typed, days).collect()}
+    assert rows == {"d1": (3, 2, 1, True), "d2": (1, 0, 0, False)}
+
+
+def test_reports_see_the_rows_of_the_store(spark, tmp_path):
+    sources, pools, store = _setup(spark, tmp_path, ROWS)
+    stored = ingest(sources, pools, store, ["d1", "d2"], salt=42).flows
+    direct = enrich_typed_days(sources, pools, 42).flows
+    assert direct.columns == stored.columns and sorted(direct.collect(), key=str) == sorted(stored.collect(), key=str)
+
+
+def test_samples_of_two_builds_are_equal(spark, tmp_path):
+    # Flows made up for the test.
+    rows = [("d1", f"01/01/2025 00:00:{i % 60:02d}", None, None, i, "Benign") for i in range(300)]
+    sources, pools, store = _setup(spark, tmp_path, rows)
+    picks = []
+    for name in ("one", "two"):
+        flows = ingest(sources, pools, DayStore(spark, str(tmp_path / name), new=True), ["d1"], positions=True).flows
+        picks.append(sorted(r["dst_port"] for r in capped_sample(flows, 20).collect()))
+    assert picks[0] == picks[1] and len(set(picks[0])) == 20
