@@ -14,6 +14,7 @@ import functools
 import heapq
 import json
 import re
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -144,7 +145,7 @@ class _Memo(dict):
         packed = self.older.get(text)
         if packed is None:
             words = WORDS.findall(self.lead + text)
-            packed = np.array([i for w in words for i in self.table.encode_word(w.encode())], "<u4").tobytes()
+            packed = b"".join(map(self._word, words)) if len(words) > 1 else self._encode(words[0]) if words else b""
         if len(self) >= MEMO_ENTRIES // 2:
             self.older = dict(self)
             self.clear()
@@ -152,6 +153,15 @@ class _Memo(dict):
             self[text] = packed
         return packed
 
+    def _encode(self, word: str) -> bytes:
+        ids = self.table.encode_word(word.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        """A word with others behind it, such as a comma, is often known by itself."""
+        known = self.get(word[len(self.lead) :]) if word.startswith(self.lead) else None
+        return known or self._encode(word)
+
 
 class Encoder:
     """Encodes texts block by block; ids come packed as little-endian 32-bit numbers."""
