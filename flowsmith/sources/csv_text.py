@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsmith.functions.labels import RESIDUE_LABEL, RESIDUE_TIMESTAMP
 from flowsmith.session import lookup_side
 
 # Tokens read as missing values.
@@ -136,9 +137,26 @@ def data_lines(lines: DataFrame, headers: Headers) -> DataFrame:
     )
 
 
+def token_place(headers: Headers, name: str) -> Column:
+    """Position of column ``name`` in a line of ``data_lines``, or -1."""
+    names = map(column_names, headers.texts)
+    places = F.array(*[F.lit(n.index(name) if name in n else -1) for n in names]).cast("array<int>")
+    return F.get(places, F.col("_layout"))
+
+
 def count_data_lines(lines: DataFrame) -> DataFrame:
-    """(capture_day, flows) without parsing any field."""
-    return data_lines(lines, collect_headers(lines)).groupBy("capture_day").agg(F.count("*").alias("flows"))
+    """(capture_day, flows): data lines that are flows. Only lines that may be header residue are split."""
+    headers = collect_headers(lines)
+
+    def holds(name: str, value: str) -> Column:
+        place = token_place(headers, name)
+        return F.when(place >= 0, F.get(F.split("_text", ",", -1), place) == value)
+
+    residue = F.when(
+        F.col("_text").contains(RESIDUE_TIMESTAMP), holds("label", RESIDUE_LABEL) & holds("flow_ts", RESIDUE_TIMESTAMP)
+    )
+    flows = data_lines(lines, headers).where(~F.coalesce(residue, F.lit(False)))
+    return flows.groupBy("capture_day").agg(F.count("*").alias("flows"))
 
 
 def parse_text_days(lines: DataFrame) -> ParsedText:
@@ -156,8 +174,7 @@ def parse_text_days(lines: DataFrame) -> ParsedText:
     base = data_lines(lines, headers).withColumn("_tok", F.split(F.col("_text"), ",", -1))
     raw = []
     for c in columns:
-        places = [mapped[h].index(c) if c in mapped[h] else -1 for h in headers.texts]
-        pos = F.get(F.array(*[F.lit(p) for p in places]), F.col("_layout"))
+        pos = token_place(headers, c)
         token = F.when(pos >= 0, F.get(F.col("_tok"), pos))
         raw.append(F.when(~token.isin(*MISSING_TOKENS), token).alias(c))
         raw.append((pos >= 0).alias(f"_present_{c}"))

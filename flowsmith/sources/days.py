@@ -84,13 +84,13 @@ class FlowSources:
         return drop_header_residue(self.typed.where(F.col("capture_day").isin(*days)))
 
     def parsed_text(self, days: list[str]) -> ParsedText:
-        """Typed rows of text ``days``, parsed once and kept as a table in the shared folder."""
+        """Flows of text ``days``, parsed once and kept as a table in the shared folder."""
         key = tuple(sorted(set(days)))
         if self._parsed is None:
             self._parsed = {}
         if key not in self._parsed:
             parsed = parse_text_days(self.text.where(F.col("capture_day").isin(*key)))
-            parsed.rows = materialize(parsed.rows, "parsed-text")
+            parsed.rows = materialize(drop_header_residue(parsed.rows), "parsed-text")
             self._parsed[key] = parsed
         return self._parsed[key]
 
