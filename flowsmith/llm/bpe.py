@@ -32,7 +32,7 @@ SPACES = regex.compile(r"\s+")
 SPACE_RUN = re.compile(r" \s")
 
 BLOCK = 1 << 16  # characters taken from a text at a time
-MEMO_ENTRIES = 700_000  # encoded words kept per Python worker
+MEMO_ENTRIES = 1_400_000  # encoded words kept per Python worker, about 300 MB
 NEVER = 1 << 62
 
 
@@ -61,6 +61,8 @@ class MergeTable:
         self.single = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         # (left << 32 | right) -> (rank << 32 | merged), so the least value is the next merge
         self.merge = {vocab[a] << 32 | vocab[b]: rank << 32 | vocab[a + b] for rank, (a, b) in enumerate(pairs)}
+        # The same for two bytes side by side, at 256 * left + right
+        self.first = [self.merge.get(a << 32 | b, NEVER) for a in self.single for b in self.single]
         self.lookahead = self._lookahead()
 
     def _lookahead(self) -> int:
@@ -93,9 +95,9 @@ class MergeTable:
         """Merge the bytes of one word, the lowest rank first and from the left."""
         if len(data) > 200:
             return self._encode_long(data)
-        get = self.merge.get
-        parts = [self.single[b] for b in data]
-        ranks = [get(a << 32 | b, NEVER) for a, b in zip(parts, parts[1:])]
+        get, single, first = self.merge.get, self.single, self.first
+        parts = [single[b] for b in data]
+        ranks = [first[a << 8 | b] for a, b in zip(data, data[1:])]
         while ranks and (least := min(ranks)) != NEVER:
             i = ranks.index(least)
             new = least & 0xFFFFFFFF
@@ -143,7 +145,9 @@ class _Memo(dict):
 
     def __missing__(self, text: str) -> bytes:
         packed = self.older.get(text)
-        if packed is None:
+        if packed is None and text.isascii() and text.isalpha():
+            packed = self._encode(self.lead + text)  # surely one word
+        elif packed is None:
             words = WORDS.findall(self.lead + text)
             packed = b"".join(map(self._word, words)) if len(words) > 1 else self._encode(words[0]) if words else b""
         if len(self) >= MEMO_ENTRIES // 2:
