@@ -2,11 +2,15 @@
 
 The state keeps, for each digest, the best row seen so far: its id and where its
 content lies. Rows that hit a known digest are then compared in full with that
-content. Only DataFrame operations are used.
+content; a group of very many rows is dealt over several tasks for that. Only
+DataFrame operations are used.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +18,8 @@ from pyspark.sql import functions as F
 from flowsmith.session import materialize, work_dir
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
+PART_ROWS = 10_000  # rows of one group that are judged together
+MOST_CROWDED = 100_000  # bound on the groups that are dealt over several tasks
 # State on disk, without space set aside in advance for each of many small stores.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -92,6 +98,19 @@ def keep_best(spark: SparkSession, landed: str, heads: str, checkpoint: str) ->
     return spark.read.parquet(heads).groupBy("digest").agg(F.max_by("head", "copies").alias("head"), F.max("copies").alias("copies"))
 
 
+def crowded_groups(heads: DataFrame) -> DataFrame:
+    """Groups too large for one task: ``(digest, parts)``, at most ``MOST_CROWDED`` rows."""
+    total = heads.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    part = max(PART_ROWS, math.ceil(total / MOST_CROWDED))
+    return materialize(heads.where(F.col("copies") > part).select("digest", F.ceil(F.col("copies") / part).alias("parts")), "crowded-groups")
+
+
+def in_parts(table: DataFrame, crowded: DataFrame, part: Callable[[Column], Column]) -> DataFrame:
+    """Add ``part``, made by a function of the number of parts that the row's group is dealt over."""
+    parts = F.coalesce("parts", F.lit(1))
+    return table.join(F.broadcast(crowded), "digest", "left").withColumn("part", part(parts)).drop("parts")
+
+
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Judge every row: which row of its equal texts stays.
 
@@ -107,17 +126,24 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = placed(lasting(docs), id_col, text_col)
     land(rows, f"{folder}/landed")
     heads = keep_best(spark, f"{folder}/landed", f"{folder}/heads", f"{folder}/checkpoint")
-    judged = rows.join(heads, "digest").select(
+    crowded = crowded_groups(heads)
+
+    def in_every_part(table: DataFrame) -> DataFrame:
+        return in_parts(table, crowded, lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+
+    dealt = in_parts(rows, crowded, lambda parts: F.pmod(F.xxhash64("locator"), parts))
+    judged = dealt.join(in_every_part(heads), ["digest", "part"]).select(
         "row",
         F.col("head.id").alias("keep_id"),
         F.col("copies").alias("group_size"),
         (F.col("locator") == F.col("head.locator")).alias("kept"),
         "digest",
+        "part",
     )
     hits = heads.where("copies > 1").select("digest", F.col("head.locator").alias("locator"))
     contents = rows.join(hits, ["digest", "locator"]).select("digest", F.col(f"row.`{text_col}`").alias("content"))
     same = without_space(F.col(f"row.`{text_col}`")) == without_space(F.col("content"))
-    checked = judged.join(contents, "digest", "left")
+    checked = judged.join(in_every_part(contents), ["digest", "part"], "left").drop("part")
     return checked.withColumn(
         "kept",
         F.when(F.col("kept") | same, F.col("kept")).otherwise(

@@ -39,7 +39,9 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_keeps_one_of_equal_texts(docs):
+@pytest.mark.parametrize("part_rows", [10_000, 3])
+def test_keeps_one_of_equal_texts(docs, monkeypatch, part_rows):
+    monkeypatch.setattr(exact_dedup, "PART_ROWS", part_rows)
     rows = docs.collect()
     groups: dict[str, list] = {}
     for r in rows:
