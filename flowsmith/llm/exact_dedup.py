@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flowsmith.session import materialize, work_dir
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
-PART_ROWS = 10_000  # rows of one group that are judged together
+PART_ROWS = 1_000  # rows of one group that are judged together
 MOST_CROWDED = 100_000  # bound on the groups that are dealt over several tasks
 # State on disk, without space set aside in advance for each of many small stores.
 STATE_SETTINGS = {
