@@ -43,7 +43,9 @@ PLACEHOLDERS = re.compile(r"(?i)(.)\1*|x+|change_?me|example|placeholder|none|nu
 
 SIGN = re.compile(r"[:=]")
 NAME_BEFORE = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["']?[ \t]*:?$""")
-VALUE_AFTER = re.compile(r"""[=>]*[ \t]*(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|([^\s"',;(){}\[\]<>]+))""")
+# A value without quotes ends before the next parameter of a query string.
+BARE = r"""(?:[^\s"',;(){}\[\]<>&]|&(?!(?:amp;)?[\w.-]+=))++"""
+VALUE_AFTER = re.compile(r"""[=>]*[ \t]*(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|(""" + BARE + "))")
 WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -103,18 +105,19 @@ def assigned_literals(text: str) -> Iterator[tuple[str, str, int, int]]:
 
 
 def find_secrets(text: str, least_score: float = 0.6) -> list[Span]:
-    """All secrets of a text. Assigned literals are added where no fixed pattern has matched already."""
+    """All secrets of a text. An assigned literal is left out only where a single other secret covers all of it."""
     spans = base_spans(text)
     if "=" not in text and ":" not in text:
         return spans
-    taken = [(s.start, s.end) for s in spans]
     for name, value, start, end in assigned_literals(text):
-        if name_score(name) * value_score(value) < least_score:
-            continue
-        if not any(a < end and start < b for a, b in taken):
-            taken.append((start, end))
+        if name_score(name) * value_score(value) >= least_score:
             spans.append(Span("literal", start, end, name))
-    return in_order(spans)
+    kept, covered = [], 0
+    for s in sorted(spans, key=lambda s: (s.start, -s.end, KINDS.index(s.kind))):
+        if s.kind != "literal" or s.end > covered:
+            kept.append(s)
+        covered = max(covered, s.end)
+    return in_order(kept)
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
