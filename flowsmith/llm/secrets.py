@@ -42,9 +42,14 @@ HARMLESS_PARTS = {
 PLACEHOLDERS = re.compile(r"(?i)(.)\1*|x+|change_?me|example|placeholder|none|null|true|false|todo|your[_-].*|test")
 
 SIGN = re.compile(r"[:=]")
-NAME_BEFORE = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["']?[ \t]*:?$""")
+# A name, also a quoted one or a quoted subscript, or one with a subscript of its own.
+NAME_BEFORE = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)(?:["'][ \t]*\]?|\[\w*\])?[ \t]*[?:]?$""")
+# The type between a declared name's colon and the equals sign, such as ``str | None`` or ``&'static str``.
+TYPE_NAME = r"(?:&(?:'\w+[ \t]+)?)?[A-Za-z_][\w.]*"
+TYPE_NAMES = rf"(?:[ \t]*[|&][ \t]*{TYPE_NAME})*"
+TYPE = re.compile(rf"[ \t]*{TYPE_NAME}{TYPE_NAMES}(?:[\[<][^\n:=]*[\]>]{TYPE_NAMES})?\??[ \t]*=(?!=)")
 # A value without quotes ends before the next parameter of a query string.
-BARE = r"""(?:[^\s"',;(){}\[\]<>&]|&(?!(?:amp;)?[\w.-]+=))++"""
+BARE = r"""(?:[^\s"',;(){}\[\]<>&]|&(?!(?:amp;)?[\w.-]+=))+"""
 VALUE_AFTER = re.compile(r"""[=>]*[ \t]*(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|(""" + BARE + "))")
 WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -92,15 +97,26 @@ def value_score(value: str) -> float:
 def assigned_literals(text: str) -> Iterator[tuple[str, str, int, int]]:
     """Names with the literal they are set to, and its span; names set to a known name get that one's."""
     known: dict[str, tuple[str, int, int]] = {}
+    type_end = 0
     for sign in SIGN.finditer(text):
         named = NAME_BEFORE.search(text, max(text.rfind("\n", 0, sign.start()) + 1, sign.start() - 128), sign.start())
-        if not named or not (value := VALUE_AFTER.match(text, sign.end())):
+        if not named:
+            continue
+        value = None
+        if sign[0] == ":" and (typed := TYPE.match(text, sign.end())):
+            value = VALUE_AFTER.match(text, typed.end())
+            if value and value.lastindex == 3 and value[3].rstrip(".") not in known:
+                value = None  # no declaration, but a value with an equals sign in it
+            if value:
+                type_end = typed.end()
+        if not (value := value or VALUE_AFTER.match(text, sign.end())):
             continue
         name, group = named[1], value.lastindex
         literal = (value[group], *value.span(group))
         if group == 3:
             literal = known.get(value[3].rstrip("."), literal)
-        known[name] = literal
+        if sign.end() != type_end:  # else the name is a type
+            known[name] = literal
         yield name, *literal
 
 
