@@ -34,6 +34,8 @@ NAME_PARTS = {
     "key": 0.5, "passphrase": 1.0, "passwd": 1.0, "password": 1.0, "private": 0.5, "pwd": 1.0, "salt": 0.5,
     "secret": 1.0, "signature": 0.5, "token": 0.9,
 }
+# Parts that name a secret together with a "key" right after them.
+KEY_USES = {"access", "account", "api", "decryption", "encryption", "master", "signing"}
 # Parts that make a name one about a secret, not the name of one.
 HARMLESS_PARTS = {
     "count", "field", "file", "hint", "label", "length", "limit", "max", "min", "name", "path", "policy", "size", "type",
@@ -52,6 +54,9 @@ TYPE = re.compile(rf"[ \t]*{TYPE_NAME}{TYPE_NAMES}(?:[\[<][^\n:=]*[\]>]{TYPE_NAM
 BARE = r"""(?:[^\s"',;(){}\[\]<>&]|&(?!(?:amp;)?[\w.-]+=))+"""
 VALUE_AFTER = re.compile(r"""[=>]*[ \t]*(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|(""" + BARE + "))")
 WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+PATH = re.compile(r"/[\w./~@%:{}$*-]*")
+RUN = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
+LONG_PART = re.compile(r"[A-Za-z0-9]{16,}")
 
 
 @dataclass(frozen=True)
@@ -83,12 +88,26 @@ def name_score(name: str) -> float:
     parts = [w.lower() for w in WORD.findall(name)]
     if not parts or parts[-1] in HARMLESS_PARTS or parts[0] in HARMLESS_PARTS:
         return 0.0
+    if any(b == "key" and a in KEY_USES for a, b in zip(parts, parts[1:])):
+        return 1.0
     return min(1.0, sum(NAME_PARTS.get(p, 0.0) for p in parts))
 
 
+def is_path(value: str) -> bool:
+    """Whether a value begins with a slash and goes on in words, not in random characters as encoded keys do."""
+    if not PATH.fullmatch(value):
+        return False
+    if any(re.search("[a-z]", p) and re.search("[A-Z]", p) and re.search("[0-9]", p) for p in LONG_PART.findall(value)):
+        return False
+    runs = RUN.findall(value)
+    return sum(map(len, runs)) >= 2.5 * len(runs)
+
+
 def value_score(value: str) -> float:
     """How much a literal looks like a credential: its length and the entropy of its characters."""
-    if len(value) < LEAST_VALUE or PLACEHOLDERS.fullmatch(value) or value.startswith(("${", "$(", "%(", "{{", "/", "http")):
+    if len(value) < LEAST_VALUE or PLACEHOLDERS.fullmatch(value) or value.startswith(("${", "$(", "%(", "{{", "http")):
+        return 0.0
+    if is_path(value):
         return 0.0
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     return min(1.0, entropy / 3)
