@@ -52,7 +52,15 @@ TYPE_NAMES = rf"(?:[ \t]*[|&][ \t]*{TYPE_NAME})*"
 TYPE = re.compile(rf"[ \t]*{TYPE_NAME}{TYPE_NAMES}(?:[\[<][^\n:=]*[\]>]{TYPE_NAMES})?\??[ \t]*=(?!=)")
 # A value without quotes ends before the next parameter of a query string.
 BARE = r"""(?:[^\s"',;(){}\[\]<>&]|&(?!(?:amp;)?[\w.-]+=))+"""
-VALUE_AFTER = re.compile(r"""[=>]*[ \t]*(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|(""" + BARE + "))")
+# Literals up to their closing quote, which is neither escaped nor doubled: triple-quoted ones, PEM blocks (both over
+# several lines) and those of one line. Each character of a literal can be read in one way only, so that time is linear.
+QUOTED = "|".join(
+    rf"{q * 3}([^{q}\\]*(?:(?:\\[\s\S]|{q}(?!{q * 2}))[^{q}\\]*)*){q * 3}"
+    rf"|{q}(-----BEGIN [^{q}]*){q}"
+    rf"|{q}([^{q}\\\n]*(?:(?:\\[\s\S]|{q * 2})[^{q}\\\n]*)*\\?){q}"
+    for q in "\"'"
+)
+VALUE_AFTER = re.compile(rf"""[=>]*[ \t]*(?:(?:[A-Za-z@]{{1,2}}(?=["']))?(?:{QUOTED})|(?P<bare>{BARE}))""")
 WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 PATH = re.compile(r"/[\w./~@%:{}$*-]*")
 RUN = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
@@ -118,13 +126,15 @@ def assigned_literals(text: str) -> Iterator[tuple[str, str, int, int]]:
     known: dict[str, tuple[str, int, int]] = {}
     type_end = 0
     for sign in SIGN.finditer(text):
-        named = NAME_BEFORE.search(text, max(text.rfind("\n", 0, sign.start()) + 1, sign.start() - 128), sign.start())
+        near = max(0, sign.start() - 128)
+        line = max(near, text.rfind("\n", near, sign.start()) + 1)
+        named = NAME_BEFORE.search(text, line, sign.start())
         if not named:
             continue
         value = None
         if sign[0] == ":" and (typed := TYPE.match(text, sign.end())):
             value = VALUE_AFTER.match(text, typed.end())
-            if value and value.lastindex == 3 and value[3].rstrip(".") not in known:
+            if value and value["bare"] and value["bare"].rstrip(".") not in known:
                 value = None  # no declaration, but a value with an equals sign in it
             if value:
                 type_end = typed.end()
@@ -132,8 +142,11 @@ def assigned_literals(text: str) -> Iterator[tuple[str, str, int, int]]:
             continue
         name, group = named[1], value.lastindex
         literal = (value[group], *value.span(group))
-        if group == 3:
-            literal = known.get(value[3].rstrip("."), literal)
+        if value["bare"]:
+            literal = known.get(value["bare"].rstrip("."), literal)
+        quote = text[literal[1] - 3 : literal[1]]
+        if quote in ('"""', "'''") and text.count(quote, line, sign.start()) % 2:
+            continue  # the quotes close a string that holds the name
         if sign.end() != type_end:  # else the name is a type
             known[name] = literal
         yield name, *literal
