@@ -26,9 +26,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    first = simhash.near_duplicates(docs).where("doc_id <=> component").select("component").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["component"]), "left_semi")
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Ids may be missing or shared by different texts, so rows are told apart by
+    id and text together. Of rows that are equal in both, one stays.
+    """
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.md5("text").alias("digest"))
+    keyed = docs.withColumn("row_key", key)
+    first = simhash.near_duplicates(keyed, id_col="row_key").where("row_key <=> component").select("row_key").distinct()
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

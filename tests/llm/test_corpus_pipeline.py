@@ -40,6 +40,19 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert {r["doc_id"] for r in docs.collect()} == {r["doc_id"] for r in masked}
 
 
+def test_keeps_one_near_copy_where_ids_are_shared_or_missing(spark, tmp_path):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("bcdfglmnaeiou", k=6)) for _ in range(500)]
+    a, b, c, d = (" ".join(rng.choices(words, k=200)) for _ in range(4))
+    # Texts that differ in case only have equal fingerprints.
+    rows = [(5, a), (3, b), (5, b.upper()), (None, c), (None, c.upper()), (None, a.upper()), (5, d), (5, d)]
+    docs = spark.createDataFrame([(i, t, None, "web", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    found = [(r["doc_id"], r["text"].lower()) for r in kept.collect()]
+    assert sorted(found, key=repr) == sorted([(5, a), (3, b), (None, c), (5, d)], key=repr)
+
+
 @pytest.mark.parametrize("stage", corpus_pipeline.STAGES, ids=lambda s: s[0])
 def test_stages_take_an_empty_table(spark, tmp_path, stage):
     write_tables(spark, str(tmp_path), [])
