@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsmith.llm import bpe, exact_dedup, neighbours, packing, secrets, sharding, simhash, token_counts, toxicity, url_filter
+from flowsmith.llm import bpe, exact_dedup, lexical_search, neighbours, packing, periodic_runs, secrets, set_similarity, sharding, simhash, token_counts, toxicity, url_filter
 from flowsmith.llm.url_filter import SiteRule
 from flowsmith.sources.tables import read_table
 
@@ -117,3 +117,31 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     found = neighbours.nearest_neighbours(vectors, vectors["vec_id"] % 20 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, with digests of all runs and of the text without repeats."""
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.col("strongest")
+    return periodic_runs.periodic_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[best[part].alias(part) for part in ("start", "length", "period")],
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def passage_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark passage best."""
+    index = lexical_search.index_documents(read_table(spark, tables_dir, "documents"))
+    found = lexical_search.search(index, read_table(spark, tables_dir, "benchmark"), id_col="item_id")
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    found = set_similarity.similar_documents(read_table(spark, tables_dir, "documents"), width=4)
+    kept = F.col("doc_id") == F.col("component")
+    return found.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"), kept.alias("kept"))
