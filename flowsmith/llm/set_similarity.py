@@ -5,8 +5,8 @@ distributed hashes, cut off to a scale of exponentially spaced steps. Sketches o
 larger registers, and like sets have like registers. Sets that agree in a band of registers are candidates. The
 likelihood of what their registers show, given both sizes, rules out most that are too far apart; the rest are compared in full.
 
-A crowded band doesn't become all pairs. Its sets are first compared with one of them, which links nearly all of a family of copies;
-only sets that are still apart from others in their band are then compared with those.
+A crowded band doesn't become all pairs. Its sets are first compared with the one that is most like all others, which links
+nearly all of a family of copies. Only members that are still apart from it are then compared with the whole family.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ BAND, BANDS = 4, 32  # registers compared together; a pair with 80 % in common a
 REGISTERS = BAND * BANDS
 SLACK = 12.0  # log-likelihood by which a pair may look less alike than asked for and still be compared in full
 FAMILY = 256  # sets compared with one other in one go
-TILE = 512  # sets of a band compared with each other in one go
+TILE = 512  # sets of a family held while others are compared with them
 MEMO = 500_000  # words whose hashes are remembered
 
 _random = np.random.default_rng(42)
@@ -148,18 +148,30 @@ def compare_sketches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return pairs.mapInArrow(judge, "a binary, b binary")
 
 
+def with_texts(asked: DataFrame, sets: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+    """Add to each row of ``asked`` a text that has the set ``node``."""
+    asked = materialize(asked.join(sets.select("node", "row"), "node"), "texts-to-compare")
+    return placed_texts(docs, text_col).join(lookup_side(asked, asked.count(), row_bytes=256), "row")
+
+
+def hashed(column: str, parts: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.col(parts)).cast("int")
+
+
+def every(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
 def compare_texts(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, text_col: str) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose texts really have ``percent`` of their shingles in common.
 
     Each ``a`` meets its ``b`` in groups of some hundred, so one text with very many partners is no task of its own.
     """
-    groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / FAMILY).alias("parts"))
-    partners = pairs.join(groups, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), F.col("b").alias("node"))
-    leads = groups.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("a").alias("node"))
-    asked = materialize(partners.union(leads).join(sets.select("node", "row"), "node"), "texts-to-compare")
-    texts = placed_texts(docs, text_col).join(lookup_side(asked, asked.count(), row_bytes=96), "row")
-    dealt = texts.select("a", "part", (F.col("node") != F.col("a")).alias("partner"), "node", "text")
-    dealt = dealt.repartition("a", "part").sortWithinPartitions("a", "part", "partner")
+    groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / FAMILY).cast("int").alias("parts"))
+    partners = pairs.join(groups, "a").select("a", hashed("b", "parts").alias("part"), F.col("b").alias("node"))
+    leads = groups.select("a", every("parts").alias("part"), F.col("a").alias("node"))
+    dealt = with_texts(partners.union(leads), sets, docs, text_col).withColumn("partner", F.col("node") != F.col("a"))
+    dealt = dealt.select("a", "part", "partner", "node", "text").repartition("a", "part").sortWithinPartitions("a", "part", "partner")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, lead, held = _Hashes(), None, np.empty(0, np.uint64)
@@ -173,45 +185,90 @@ def compare_texts(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int
                 common = len(np.intersect1d(held, own, assume_unique=True))
                 if lead == a.as_py() and 100 * common >= percent * (len(held) + len(own) - common):
                     found.append((lead, node.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["a", "b"])
+            yield as_pairs(found)
 
     return dealt.mapInArrow(judge, "a binary, b binary")
 
 
-def pairs_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of like sketches in a band, of sets in different groups; members are ``(band, node, root)``.
-
-    Crowded bands are cut into parts, and each part is met by those after it.
+def as_pairs(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["a", "b"])
+
+
+class _Family:
+    """Sets that others are compared with in one pass over their common shingles."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.nodes: list[bytes] = []
+        self.sets: list[np.ndarray] = []
+        self.roots: list[int] = []
+        self.number: dict[bytes, int] = {}
+        self.group = np.empty(0, np.int64)  # of each root, as found so far
+        self.sorted: np.ndarray | None = None
+
+    def _root(self, root: bytes) -> int:
+        if root not in self.number:
+            self.number[root] = len(self.group)
+            self.group = np.append(self.group, len(self.group))
+        return self.number[root]
+
+    def add(self, node: bytes, root: bytes, own: np.ndarray) -> None:
+        self.nodes.append(node)
+        self.sets.append(own)
+        self.roots.append(self._root(root))
+
+    def meet(self, node: bytes, root: bytes, own: np.ndarray) -> list[tuple[bytes, bytes]]:
+        """A link to each group that the set wasn't in and now joins."""
+        if not self.nodes:
+            return []
+        if self.sorted is None:
+            joined = np.concatenate(self.sets)
+            order = np.argsort(joined)
+            self.sizes = np.array(list(map(len, self.sets)))
+            self.sorted, self.owner = joined[order], np.repeat(np.arange(len(self.sets)), self.sizes)[order]
+            self.root_of = np.array(self.roots)
+        low, high = np.searchsorted(self.sorted, own), np.searchsorted(self.sorted, own, "right")
+        held = high - low
+        at = np.arange(held.sum()) + np.repeat(low - np.cumsum(held) + held, held)
+        common = np.bincount(self.owner[at], minlength=len(self.sets))
+        near = 100 * common >= self.percent * (self.sizes + len(own) - common)
+        mine, links = self._root(root), []
+        for k in np.flatnonzero(near & (self.group[self.root_of] != self.group[mine])):
+            if (other := self.group[self.root_of[k]]) != self.group[mine]:
+                self.group[self.group == other] = self.group[mine]
+                links.append((self.nodes[k], node))
+        return links
+
+
+def compare_families(members: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, text_col: str) -> DataFrame:
+    """Links ``(a, b)`` that join groups within a family; members are ``(head, node, root, apart)``.
+
+    Sets that are ``apart`` from the head meet all others of their family, some hundred of each at a time.
     """
-    parts = members.groupBy("band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    known = members.join(parts, "band").join(sets.select("node", "size", "registers"), "node").withColumn("own", part)
-    visits = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("own"))))
-    dealt = visits.select("band", "part", (F.col("own") != F.col("part")).alias("visits"), "node", "root", "size", "registers")
-    dealt = dealt.repartition("band", "part").sortWithinPartitions("band", "part", "visits")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, []
+    sizes = members.groupBy("head").agg(
+        F.ceil(F.count("*") / TILE).cast("int").alias("parts"), F.ceil(F.count_if("apart") / TILE).cast("int").alias("slices")
+    )
+    known = members.join(sizes.where("slices > 0"), "head")
+    held = known.select("head", "node", "root", hashed("node", "parts").alias("part"), every("slices").alias("slice"), F.lit(False).alias("visits"))
+    visits = known.where("apart").select("head", "node", "root", every("parts").alias("part"), hashed("node", "slices").alias("slice"), F.lit(True).alias("visits"))
+    dealt = with_texts(held.union(visits), sets, docs, text_col).select("head", "part", "slice", "visits", "node", "root", "text")
+    dealt = dealt.repartition("head", "part", "slice").sortWithinPartitions("head", "part", "slice", "visits")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, key, family = _Hashes(), None, _Family(percent)
         for batch in batches:
-            table = batch.select(["band", "part", "visits", "node", "root", "size"]).to_pylist()
-            registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
-            found: list[tuple[bytes, bytes]] = []
-            for row, own in zip(table, registers):
-                if (row["band"], row["part"]) != key:
-                    key, held = (row["band"], row["part"]), []
-                    sketches, sizes = np.empty((2 * TILE, REGISTERS), "<u2"), np.empty(2 * TILE, np.int64)
-                other = np.array([k for k, (_, root) in enumerate(held) if root != row["root"]], np.int64)
-                if len(other):
-                    near = plausible(sketches[other], own[None, :], sizes[other], np.full(len(other), row["size"]), percent)
-                    found += [tuple(sorted((held[k][0], row["node"]))) for k in other[near]]
-                if not row["visits"]:
-                    if len(held) == len(sizes):
-                        sketches, sizes = np.concatenate((sketches, sketches)), np.concatenate((sizes, sizes))
-                    sketches[len(held)], sizes[len(held)] = own, row["size"]
-                    held.append((row["node"], row["root"]))
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["a", "b"])
-
-    return dealt.mapInArrow(compare, "a binary, b binary").distinct()
+            found = []
+            for head, part, slice_, visits, node, root, text in zip(*batch.columns):
+                if (now := (head.as_py(), part.as_py(), slice_.as_py())) != key:
+                    key, family = now, _Family(percent)
+                own = shingle_set(text.as_py(), width, hashes)
+                if visits.as_py():
+                    found += family.meet(node.as_py(), root.as_py(), own)
+                else:
+                    family.add(node.as_py(), root.as_py(), own)
+            yield as_pairs(found)
+
+    return dealt.mapInArrow(judge, "a binary, b binary")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,21 +287,28 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     )
     sets = materialize(sets, "shingle-sets")
     bands = in_bands(sets)
-    heads = bands.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("members")).where("members > 1")
-    crowded = materialize(bands.join(heads, "band"), "shared-bands")
-    pairs = crowded.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    crowded = materialize(bands.join(shared, "band"), "shared-bands")
+    # The set with the most company in its bands is the most like the others.
+    company = crowded.groupBy("node").agg(F.sum("members").alias("company"))
+    heads = crowded.join(company, "node").groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("head"))
+    families = crowded.join(heads, "band").where("node <> head").select("head", "node").distinct()
+    families = materialize(families, "families")
+    pairs = families.select(F.col("head").alias("a"), F.col("node").alias("b"))
+    likely = materialize(compare_sketches(pairs, sets, percent), "likely-pairs")
+    links = materialize(compare_texts(likely, sets, docs, width, percent, text_col), "links")
+    groups = connected_components(links)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = materialize(compare_sketches(pairs, sets, percent), "likely-pairs")
-        return materialize(compare_texts(likely, sets, docs, width, percent, text_col), "links")
+    def root_of(column: str, name: str) -> DataFrame:
+        return groups.select(F.col("node").alias(column), F.col("root").alias(name))
 
-    links = confirmed(pairs)
-    groups = connected_components(links)
-    # Bands of three or more sets may hold links that don't involve the first one.
-    members = crowded.where("members > 2").join(groups, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    apart = pairs_apart(members.join(mixed, "band"), sets, percent)
-    more = confirmed(materialize(apart.join(pairs, ["a", "b"], "left_anti"), "pairs-apart"))
+    whole = families.union(families.select("head", F.col("head").alias("node")).distinct())
+    whole = whole.join(root_of("node", "own"), "node", "left").join(root_of("head", "main"), "head", "left")
+    root, main = F.coalesce("own", "node"), F.coalesce("main", "head")
+    members = materialize(whole.select("head", "node", root.alias("root"), (root != main).alias("apart")), "family-members")
+    # A family of two has been compared.
+    larger = members.groupBy("head").agg(F.count("*").alias("n")).where("n > 2").select("head")
+    more = materialize(compare_families(members.join(larger, "head"), sets, docs, width, percent, text_col), "more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     linked = materialize(groups, "groups").join(sets.select("node", "first"), "node")
