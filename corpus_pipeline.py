@@ -45,7 +45,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens: one row per piece of a document, with its token ids."""
-    return packing.pack_documents(docs, queries.tokenizer_file())
+    # Python workers keep their memo of words beside what earlier stages have left in memory, so it is kept small.
+    return packing.pack_documents(docs, queries.tokenizer_file(), remembered=150_000)
 
 
 STAGES = [

@@ -139,8 +139,8 @@ class _Memo(dict):
     use come back from there, the others are forgotten with the next change.
     """
 
-    def __init__(self, table: MergeTable, lead: str):
-        self.table, self.lead = table, lead
+    def __init__(self, table: MergeTable, lead: str, most: int):
+        self.table, self.lead, self.most = table, lead, most
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
@@ -150,7 +150,7 @@ class _Memo(dict):
         elif packed is None:
             words = WORDS.findall(self.lead + text)
             packed = b"".join(map(self._word, words)) if len(words) > 1 else self._encode(words[0]) if words else b""
-        if len(self) >= MEMO_ENTRIES // 2:
+        if len(self) >= self.most // 2:
             self.older = dict(self)
             self.clear()
         if len(text) <= 64:
@@ -170,9 +170,9 @@ class _Memo(dict):
 class Encoder:
     """Encodes texts block by block; ids come packed as little-endian 32-bit numbers."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, remembered: int = MEMO_ENTRIES):
         self.table = MergeTable(content)
-        self.spaced, self.bare = _Memo(self.table, " "), _Memo(self.table, "")
+        self.spaced, self.bare = _Memo(self.table, " ", remembered), _Memo(self.table, "", remembered)
         self.special = sorted(self.table.special, key=len, reverse=True)
 
     def encode(self, text: str) -> bytes:
@@ -289,9 +289,9 @@ def decode_ids(table: MergeTable, ids: np.ndarray) -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder_for(content: bytes) -> Encoder:
-    """One encoder per Python worker and tokenizer, so its memo serves all tasks."""
-    return Encoder(content)
+def encoder_for(content: bytes, remembered: int = MEMO_ENTRIES) -> Encoder:
+    """One encoder per Python worker and tokenizer, so its memo of ``remembered`` words serves all tasks."""
+    return Encoder(content, remembered)
 
 
 def read_tokenizer(path: str) -> bytes:

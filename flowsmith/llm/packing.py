@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from flowsmith.llm.bpe import encoder_for, keyed_texts, small_batches
+from flowsmith.llm.bpe import MEMO_ENTRIES, encoder_for, keyed_texts, small_batches
 
 ID_BYTES = 4  # ids are packed as little-endian 32-bit numbers
 
@@ -108,6 +108,7 @@ def pack_documents(
     end_id: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
+    remembered: int = MEMO_ENTRIES,
 ) -> DataFrame:
     """Pack all documents, each followed by ``end_id``, into sequences of ``capacity`` tokens.
 
@@ -121,7 +122,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = encoder_for(tokenizer), HarmonicPacker(capacity)
+        encoder, packer = encoder_for(tokenizer, remembered), HarmonicPacker(capacity)
         end = end_id.to_bytes(ID_BYTES, "little")
         number = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
