@@ -9,7 +9,7 @@ from flowsmith.functions.labels import drop_header_residue, is_attack, traffic_c
 from flowsmith.plans.ingest import IngestResult, ingest, load_pools, load_sources, typed_days
 from flowsmith.session import work_dir
 from flowsmith.sources.days import TYPED
-from flowsmith.sources.store import DayStore
+from flowsmith.sources.store import CLASSES, DayStore
 from flowsmith.sources.tables import read_flow_records, read_table
 
 
@@ -21,13 +21,10 @@ def _ingest_into_new_store(spark: SparkSession, tables_dir: str) -> tuple[DaySto
 
 def stored_class_report(store: DayStore) -> DataFrame:
     """Per stored day and class: rows written and whether the day's completion marker is there."""
-    current = store.current()
-    benign = current.select("capture_day", F.lit("benign").alias("traffic_class"), F.col("benign_rows").alias("flows"))
-    attack = current.select("capture_day", F.lit("attack").alias("traffic_class"), F.col("attack_rows").alias("flows"))
-    return benign.unionByName(attack).select(
-        "capture_day", "traffic_class", F.coalesce(F.col("flows"), F.lit(0)).cast("long").alias("flows"),
-        F.lit(True).alias("has_marker"),
-    )
+    rows = [
+        (day, cls, int(held[f"{cls}_rows"]), True) for day, held in store.stored_days().items() if held["complete"] for cls in CLASSES
+    ]
+    return store.spark.createDataFrame(rows, "capture_day string, traffic_class string, flows long, has_marker boolean")
 
 
 def class_split_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +63,7 @@ def reconcile_store(store: DayStore, landed: DataFrame, days: DataFrame) -> Data
     )
     known = days.select("capture_day").distinct().join(source, "capture_day", "left").join(stored, "capture_day", "left")
     joined = known.fillna(0)
-    complete = days.sparkSession.createDataFrame([(d, True) for d in store.stored_days()], "capture_day string, _complete boolean")
+    complete = days.sparkSession.createDataFrame([(d, True) for d, held in store.stored_days().items() if held["complete"]], "capture_day string, _complete boolean")
     joined = joined.join(complete, "capture_day", "left")
     matches = (
         F.coalesce("_complete", F.lit(False))

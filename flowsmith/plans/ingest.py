@@ -114,6 +114,7 @@ def build_days(
     days: list[str],
     salt: int,
     flows_per_day: dict[str, int] | None = None,
+    keep_added: bool = False,
 ) -> dict[tuple[str, str], int]:
     """Enrich and store ``days``; one write job per source form.
 
@@ -128,10 +129,10 @@ def build_days(
 
     if typed_days:
         flows = sources.typed_flows(typed_days)
-        written.update(store.write_days(enrich(flows, pools, private_slots(flows_per_day, typed_days), salt), typed_days, salt))
+        written.update(store.write_days(enrich(flows, pools, private_slots(flows_per_day, typed_days), salt), typed_days, salt, keep_added))
     if text_days:
         flows = sources.parsed_text(text_days).flows(row_id=True)
-        written.update(store.write_days(enrich(flows, pools, private_slots(flows_per_day, text_days), salt), text_days, salt))
+        written.update(store.write_days(enrich(flows, pools, private_slots(flows_per_day, text_days), salt), text_days, salt, keep_added))
     return written
 
 
@@ -144,6 +145,7 @@ def ingest(
     salt: int = DEFAULT_SALT,
     positions: bool = False,
     read_back: bool = True,
+    keep_added: bool = False,
 ) -> IngestResult:
     """Ingest ``days`` into ``store`` and return their union.
 
@@ -152,6 +154,8 @@ def ingest(
     'reused'; otherwise it is 'built' (or 'rebuilt' when forced) with ``salt``.
     A day listed twice is handled once. Raises ``ValueError`` for no days.
     With ``read_back`` off, only the outcomes are returned (no flows, no counts).
+    A day to which only a stream has added flows is built like any other. The build replaces
+    those flows, as its source holds them too; ``keep_added`` keeps them, for sources that don't.
     """
     requested = [d for d in dict.fromkeys(days or []) if d is not None]
     if not requested:
@@ -159,17 +163,18 @@ def ingest(
     forms = sources.forms()
     stored = store.stored_days()
     available = [d for d in requested if forms.get(d) in (TYPED, TEXT)]
-    to_build = [d for d in available if force or d not in stored]
+    built = {d for d, held in stored.items() if held["complete"]}
+    to_build = [d for d in available if force or d not in built]
     counts: dict[str, int] = {}
     if available and (to_build or read_back):
         counts = {r["capture_day"]: r["flows"] for r in sources.flow_counts(available).collect()}
-    build_days(sources, pools, store, to_build, salt, flows_per_day=counts)
+    build_days(sources, pools, store, to_build, salt, flows_per_day=counts, keep_added=keep_added)
     stored_after = store.stored_days() if to_build else stored
     outcomes = []
     for d in requested:
         form = forms.get(d)
         if d not in available:
-            status = "kept" if (force and d in stored) else "skipped"
+            status = "kept" if (force and d in built) else "skipped"
         elif d in to_build:
             status = "rebuilt" if force else "built"
         else:
