@@ -14,13 +14,14 @@ IPV4_PATTERN = r"(?<![A-Za-z0-9_])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![A-Za-z0-9_])"
 # white space (space, tab, LF, VT, FF, CR) is '#'.
 SKIPPED_LINE_PATTERN = r"^[ \t\n\x0B\f\r]*(?:#|\z)"
 
-_OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+# A number from 0 to 255 without leading zeros.
+OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 # RFC 1918 private address forms: 10.a.b.c, 172.16-31.b.c and 192.168.b.c.
 PRIVATE_PATTERN = (
-    rf"^(?:10\.{_OCTET}\.{_OCTET}\.{_OCTET}"
-    rf"|172\.(?:1[6-9]|2[0-9]|3[01])\.{_OCTET}\.{_OCTET}"
-    rf"|192\.168\.{_OCTET}\.{_OCTET})$"
+    rf"^(?:10\.{OCTET}\.{OCTET}\.{OCTET}"
+    rf"|172\.(?:1[6-9]|2[0-9]|3[01])\.{OCTET}\.{OCTET}"
+    rf"|192\.168\.{OCTET}\.{OCTET})$"
 )
 
 # Pool addresses used when every feed and pinned list of a kind is empty.

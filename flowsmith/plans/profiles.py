@@ -9,6 +9,7 @@ from flowsmith.functions import labels as L
 from flowsmith.functions import values as V
 from flowsmith.functions.timestamps import parse_flow_ts
 from flowsmith.operators import profiling
+from flowsmith.operators.summaries import DaySummaries
 from flowsmith.operators.validation import route_valid
 from flowsmith.session import work_dir
 from flowsmith.sources.tables import read_flow_records, read_table, with_row_key
@@ -245,3 +246,25 @@ DIRTY_VALUE_CENSUS_SQL = " UNION ALL ".join(
     for n, k in FLOW_COLUMNS
     if k in ("bigint", "double")
 )
+
+
+def day_span_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows, ports and durations of every span of typed capture days, answered from one stored summary per day."""
+    summaries = DaySummaries(spark, work_dir(spark, "day-summaries"))
+    days = read_table(spark, tables_dir, "capture_days").where("source_form = 'typed'")
+    summaries.renew(_flows(spark, tables_dir))
+    return summaries.spans(days)
+
+
+# Exact values; the profile's ports and durations are close to them.
+DAY_SPAN_PROFILE_SQL = f"""
+WITH days AS (
+  SELECT capture_day, row_number() OVER (ORDER BY min(landed_at), capture_day) AS place
+  FROM {_FLOWS} JOIN capture_days USING (capture_day) WHERE source_form = 'typed' GROUP BY capture_day
+)
+SELECT a.capture_day AS first_day, b.capture_day AS last_day, count(*) AS flows, count(DISTINCT dst_port) AS ports,
+       quantile_disc(flow_duration, 0.5)::DOUBLE AS duration_median, quantile_disc(flow_duration, 0.99)::DOUBLE AS duration_p99
+FROM days a JOIN days b ON b.place >= a.place JOIN days d ON d.place BETWEEN a.place AND b.place
+JOIN {_FLOWS} f ON f.capture_day = d.capture_day
+GROUP BY 1, 2
+"""

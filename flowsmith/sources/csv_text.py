@@ -8,6 +8,7 @@ day in one aggregate, then widened across days (bigint < double < string).
 
 from __future__ import annotations
 
+import csv
 import re
 from dataclasses import dataclass
 
@@ -26,6 +27,10 @@ DOUBLE_TOKEN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infin
 # Header names that are renamed rather than only normalised.
 RENAMED_HEADERS = {"timestamp": "flow_ts"}
 
+# A field after its comma: quoted up to a quote that isn't doubled, or plain.
+FIELD = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
+QUOTED_FIELD = r'^"((?:[^"]++|"")*+)"(.*)$'
+
 TYPE_RANK = {"bigint": 0, "double": 1, "string": 2}
 
 
@@ -35,10 +40,23 @@ def column_name(header_name: str) -> str:
     return RENAMED_HEADERS.get(name, name)
 
 
+def header_fields(header: str) -> list[str]:
+    return next(csv.reader([header]), [""])
+
+
+def fields(line: Column) -> Column:
+    """The fields of a CSV line. Quoted ones may hold commas and doubled quotes, but no line breaks."""
+    quoted = F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1),
+        lambda f: F.when(f.startswith('"'), F.replace(F.regexp_replace(f, QUOTED_FIELD, "$1$2"), F.lit('""'), F.lit('"'))).otherwise(f),
+    )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
+
+
 def column_names(header: str) -> list[str]:
     """Column names of a header line; a name that comes again gets a number: ``x``, ``x_1``, ``x_2``."""
     names: list[str] = []
-    for name in map(column_name, header.split(",")):
+    for name in map(column_name, header_fields(header)):
         repeat = 0
         while (numbered := f"{name}_{repeat}" if repeat else name) in names:
             repeat += 1
@@ -150,7 +168,7 @@ def count_data_lines(lines: DataFrame) -> DataFrame:
 
     def holds(name: str, value: str) -> Column:
         place = token_place(headers, name)
-        return F.when(place >= 0, F.get(F.split("_text", ",", -1), place) == value)
+        return F.when(place >= 0, F.get(fields(F.col("_text")), place) == value)
 
     residue = F.when(
         F.col("_text").contains(RESIDUE_TIMESTAMP), holds("label", RESIDUE_LABEL) & holds("flow_ts", RESIDUE_TIMESTAMP)
@@ -167,11 +185,11 @@ def parse_text_days(lines: DataFrame) -> ParsedText:
     """
     headers = collect_headers(lines)
     day_headers = headers.days
-    header_names = {h: h.split(",") for h in headers.texts}
+    header_names = {h: header_fields(h) for h in headers.texts}
     mapped = {h: column_names(h) for h in headers.texts}
     columns = [c for c in merge_orders([mapped[h] for h in headers.texts]) if c != "capture_day"]
 
-    base = data_lines(lines, headers).withColumn("_tok", F.split(F.col("_text"), ",", -1))
+    base = data_lines(lines, headers).withColumn("_tok", fields(F.col("_text")))
     raw = []
     for c in columns:
         pos = token_place(headers, c)

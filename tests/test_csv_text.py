@@ -114,3 +114,21 @@ def test_a_chunk_without_header_is_an_error(spark):
     table = spark.createDataFrame([("d", 0, 1, "a"), ("d", 0, 2, "1"), ("d", 1, 2, "2")], "capture_day string, chunk_no long, line_no long, line string")
     with pytest.raises(PySparkException, match="has no header line"):
         parse_text_days(table)
+
+
+def test_quoted_fields_keep_their_column(spark):
+    # Lines made up for the test.
+    lines = [
+        'Dst Port,"Note, long",Label',
+        '80,"a,b",Benign',
+        '22,"say ""hi""",DoS',
+        '53,,"Benign"',
+        '"443",plain "quote" inside,"Benign"',
+        '1,"","x,"',
+    ]
+    frame = spark.createDataFrame([("d", 1, n, t) for n, t in enumerate(lines, 1)], "capture_day string, chunk_no long, line_no long, line string")
+    parsed = parse_text_days(frame)
+    assert parsed.types == {"dst_port": "bigint", "note_long": "string", "label": "string"}
+    assert {tuple(r)[1:] for r in parsed.flows().collect()} == {
+        (80, "a,b", "Benign"), (22, 'say "hi"', "DoS"), (53, None, "Benign"), (443, 'plain "quote" inside', "Benign"), (1, None, "x,"),
+    }

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from flowsmith.operators.pools import build_pools
@@ -156,3 +159,100 @@ def test_samples_of_two_builds_are_equal(spark, tmp_path):
         flows = ingest(sources, pools, DayStore(spark, str(tmp_path / name), new=True), ["d1"], positions=True).flows
         picks.append(sorted(r["dst_port"] for r in capped_sample(flows, 20).collect()))
     assert picks[0] == picks[1] and len(set(picks[0])) == 20
+
+
+# -- additions and merges ---------------------------------------------------------------------------
+
+
+def _flows(spark, day, ports, cls="benign"):
+    return spark.createDataFrame([(day, cls, p) for p in ports], "capture_day string, traffic_class string, dst_port long")
+
+
+def _ports(flows):
+    return sorted(r["dst_port"] for r in flows.collect())
+
+
+def test_added_flows_join_a_stored_day(spark, tmp_path):
+    store = DayStore(spark, str(tmp_path), new=True)
+    store.write_days(_flows(spark, "d1", range(100)), ["d1"], 42)
+    store.add(_flows(spark, "d1", [100], "attack"), "stream-a-0-x", 42)
+    assert _ports(store.read()) == list(range(101))
+    held = store.stored_days()["d1"]
+    assert (held["benign_rows"], held["attack_rows"], held["complete"]) == (100, 1, True)
+    store.write_days(_flows(spark, "d1", range(5)), ["d1"], 42)  # a later build holds all that its source has
+    assert _ports(store.read()) == list(range(5))
+
+
+def test_a_day_with_additions_only_is_still_built(spark, tmp_path):
+    sources, pools, store = _setup(spark, tmp_path, ROWS)
+    added = _flows(spark, "d1", [7]).select("capture_day", "traffic_class", F.lit("late").alias("flow_ts"), "dst_port")
+    store.add(added, "stream-a-0-x", 42)
+    assert _ports(store.read()) == [7] and not store.stored_days()["d1"]["complete"]
+    result = ingest(sources, pools, store, ["d1"], keep_added=True)
+    assert [o.status for o in result.outcomes] == ["built"]
+    assert _ports(result.flows) == [7, 22, 80, 80]
+    assert [o.status for o in ingest(sources, pools, store, ["d1"]).outcomes] == ["reused"]
+
+
+@pytest.fixture
+def crumbs(spark, tmp_path):
+    """A store with a build and several additions; flows made up for the test."""
+    store = DayStore(spark, str(tmp_path / "crumbs"), new=True)
+    store.write_days(_flows(spark, "d1", range(10)).union(_flows(spark, "d2", range(3))), ["d1", "d2"], 42)
+    for n in range(4):
+        store.add(_flows(spark, "d1", [n, 10 + n]), f"stream-a-{n}-x", 42)  # repeated rows count
+    return store
+
+
+def _files(store):
+    return store.read(files=True).groupBy("capture_day").agg(F.count_distinct("_file").alias("n")).collect()
+
+
+def test_merge_keeps_rows_and_readers(crumbs):
+    begun = crumbs.read()
+    rows = _ports(begun)
+    assert crumbs.merge_files()
+    assert {r["n"] for r in _files(crumbs)} == {1}
+    assert _ports(crumbs.read()) == rows == _ports(begun)
+    assert crumbs.merge_files() == {} and _ports(crumbs.read()) == rows
+    held = crumbs.stored_days()["d1"]
+    assert (held["benign_rows"], held["draw_salt"], held["complete"]) == (18, 42, True)
+
+
+def test_additions_after_a_merge_are_merged_in_turn(spark, crumbs):
+    crumbs.merge_files()
+    crumbs.add(_flows(spark, "d1", [99]), "stream-a-9-x", 42)
+    rows = _ports(crumbs.read())
+    assert rows.count(99) == 1
+    crumbs.merge_files()
+    assert _ports(crumbs.read()) == rows and {r["n"] for r in _files(crumbs)} == {1}
+
+
+def test_merge_that_stops_or_comes_too_late_changes_nothing(spark, crumbs, monkeypatch):
+    rows = _ports(crumbs.read())
+    with monkeypatch.context() as stopped:
+        stopped.setattr(crumbs, "_complete", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            crumbs.merge_files()
+    assert _ports(crumbs.read()) == rows
+    complete = crumbs._complete
+
+    def build_first(*merge):
+        monkeypatch.undo()
+        crumbs.write_days(_flows(spark, "d1", [1]), ["d1"], 7)
+        crumbs.add(_flows(spark, "d2", [5]), "stream-b-0-x", 42)
+        complete(*merge)
+
+    monkeypatch.setattr(crumbs, "_complete", build_first)
+    crumbs.merge_files()
+    assert _ports(crumbs.read(["d1"])) == [1] and _ports(crumbs.read(["d2"])) == [0, 1, 2, 5]
+
+
+def test_only_replaced_files_of_this_session_are_deleted(spark, crumbs):
+    crumbs.merge_files()
+    rows = _ports(crumbs.read())
+    assert crumbs.remove_replaced(dt.timedelta(hours=1)) == []
+    assert DayStore(spark, crumbs.root).remove_replaced(dt.timedelta(0)) == []
+    gone = crumbs.remove_replaced(dt.timedelta(0))
+    assert sum(p.endswith("capture_day=d1") for p in gone) == 5 and _ports(crumbs.read()) == rows
+    assert crumbs.remove_replaced(dt.timedelta(0)) == []
