@@ -15,9 +15,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsmith.llm.texts import map_texts
+
 # Patterns that are always reported, in the order that breaks ties.
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -44,8 +48,8 @@ HARMLESS_PARTS = {
 PLACEHOLDERS = re.compile(r"(?i)(.)\1*|x+|change_?me|example|placeholder|none|null|true|false|todo|your[_-].*|test")
 
 SIGN = re.compile(r"[:=]")
-# A name, also a quoted one or a quoted subscript, or one with a subscript of its own.
-NAME_BEFORE = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)(?:["'][ \t]*\]?|\[\w*\])?[ \t]*[?:]?$""")
+# A name, also a quoted one or a quoted subscript, or one with a subscript of its own; read backwards from the sign.
+NAME_BEFORE = regex.compile(r"""(?r)([A-Za-z_][A-Za-z0-9_.-]*)(?:["'][ \t]*\]?|\[\w*\])?[ \t]*[?:]?""")
 # The type between a declared name's colon and the equals sign, such as ``str | None`` or ``&'static str``.
 TYPE_NAME = r"(?:&(?:'\w+[ \t]+)?)?[A-Za-z_][\w.]*"
 TYPE_NAMES = rf"(?:[ \t]*[|&][ \t]*{TYPE_NAME})*"
@@ -60,10 +64,14 @@ QUOTED = "|".join(
     rf"|{q}([^{q}\\\n]*(?:(?:\\[\s\S]|{q * 2})[^{q}\\\n]*)*\\?){q}"
     for q in "\"'"
 )
-VALUE_AFTER = re.compile(rf"""[=>]*[ \t]*(?:(?:[A-Za-z@]{{1,2}}(?=["']))?(?:{QUOTED})|(?P<bare>{BARE}))""")
+QUOTED_AFTER = re.compile(rf"""[=>]*[ \t]*(?:[A-Za-z@]{{1,2}}(?=["']))?(?:{QUOTED})""")
+RUN_ON = re.compile(BARE)
 WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 PATH = re.compile(r"/[\w./~@%:{}$*-]*")
 RUN = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
+JUDGED = 256  # characters of a literal from which its score is taken
+# What a pattern for assignments takes for values: a word with more prose behind it, and a name that is called or looked into.
+HARMLESS = re.compile(r"""[^:=]*(?::\x20+[A-Za-z]+[.,-]*(?=[ \t]+[A-Za-z])|[:=]\x20*[A-Za-z_]+(?:\.[A-Za-z_]+)*(?=[\[(]))""")
 LONG_PART = re.compile(r"[A-Za-z0-9]{16,}")
 
 
@@ -121,34 +129,59 @@ def value_score(value: str) -> float:
     return min(1.0, entropy / 3)
 
 
-def assigned_literals(text: str) -> Iterator[tuple[str, str, int, int]]:
-    """Names with the literal they are set to, and its span; names set to a known name get that one's."""
-    known: dict[str, tuple[str, int, int]] = {}
-    type_end = 0
+class _Values:
+    """Reads the value after a sign. Where a value without quotes ends is found once for all signs in it."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.run = (0, 0)
+
+    def after(self, at: int) -> tuple[int, int, bool] | None:
+        """Start and end of the value, and whether it has no quotes."""
+        if quoted := QUOTED_AFTER.match(self.text, at):
+            return *quoted.span(quoted.lastindex), False
+        while at < len(self.text) and self.text[at] in "=>":
+            at += 1
+        while at < len(self.text) and self.text[at] in " \t":
+            at += 1
+        if not self.run[0] <= at < self.run[1]:
+            if not (found := RUN_ON.match(self.text, at)):
+                return None
+            self.run = found.span()
+        return at, self.run[1], True
+
+
+def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
+    """Names with the span of the literal they are set to; names set to a known name get that one's."""
+    known: dict[str, tuple[int, int]] = {}
+    longest = type_end = line = before = 0
+    values = _Values(text)
+
+    def named_by(start: int, end: int) -> tuple[int, int] | None:
+        return known.get(text[start:end].rstrip(".")) if end - start <= longest + 3 else None
+
     for sign in SIGN.finditer(text):
-        near = max(0, sign.start() - 128)
-        line = max(near, text.rfind("\n", near, sign.start()) + 1)
-        named = NAME_BEFORE.search(text, line, sign.start())
+        line = max(line, text.rfind("\n", before, sign.start()) + 1)
+        before = sign.start()
+        named = NAME_BEFORE.match(text, line, sign.start())
         if not named:
             continue
         value = None
         if sign[0] == ":" and (typed := TYPE.match(text, sign.end())):
-            value = VALUE_AFTER.match(text, typed.end())
-            if value and value["bare"] and value["bare"].rstrip(".") not in known:
+            value = values.after(typed.end())
+            if value and value[2] and not named_by(*value[:2]):
                 value = None  # no declaration, but a value with an equals sign in it
             if value:
                 type_end = typed.end()
-        if not (value := value or VALUE_AFTER.match(text, sign.end())):
+        if not (value := value or values.after(sign.end())):
             continue
-        name, group = named[1], value.lastindex
-        literal = (value[group], *value.span(group))
-        if value["bare"]:
-            literal = known.get(value["bare"].rstrip("."), literal)
-        quote = text[literal[1] - 3 : literal[1]]
+        name, (start, end, bare) = named[1], value
+        literal = (bare and named_by(start, end)) or (start, end)
+        quote = text[literal[0] - 3 : literal[0]]
         if quote in ('"""', "'''") and text.count(quote, line, sign.start()) % 2:
             continue  # the quotes close a string that holds the name
         if sign.end() != type_end:  # else the name is a type
-            known[name] = literal
+            known[name], longest = literal, max(longest, len(name))
         yield name, *literal
 
 
@@ -157,9 +190,13 @@ def find_secrets(text: str, least_score: float = 0.6) -> list[Span]:
     spans = base_spans(text)
     if "=" not in text and ":" not in text:
         return spans
-    for name, value, start, end in assigned_literals(text):
-        if name_score(name) * value_score(value) >= least_score:
+    low = high = 0  # the last literal that is a secret covers those within it
+    for name, start, end in assigned_literals(text):
+        if (low <= start and end <= high) or (told := name_score(name)) < least_score:
+            continue
+        if told * value_score(text[start : min(end, start + JUDGED)]) >= least_score:
             spans.append(Span("literal", start, end, name))
+            low, high = start, end
     kept, covered = [], 0
     for s in sorted(spans, key=lambda s: (s.start, -s.end, KINDS.index(s.kind))):
         if s.kind != "literal" or s.end > covered:
@@ -175,22 +212,23 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     no secrets. Spans count code points and are ordered by start, then kind.
     """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [[(s.kind, s.start, s.end, s.name) for s in find_secrets(t or "")] for t in batch["text"]]
-            records = [[dict(zip(("kind", "start", "end", "name"), s)) for s in spans] for spans in found]
-            yield pd.DataFrame({"id": batch["id"], "secrets": pd.Series(records, index=batch.index, dtype=object)})
+    def scan(texts: list[str]) -> list[pa.Array]:
+        found = [[dict(zip(("kind", "start", "end", "name"), (s.kind, s.start, s.end, s.name))) for s in find_secrets(t)] for t in texts]
+        span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("name", pa.string())])
+        return [pa.array(found, pa.list_(span))]
 
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, secrets array<struct<kind: string, start: long, end: long, name: string>>"
-    return rows.mapInPandas(scan, schema).withColumnRenamed("id", id_col)
+    return map_texts(docs, scan, {"secrets": "array<struct<kind: string, start: long, end: long, name: string>>"}, id_col, text_col)
 
 
 def mask_secrets(text: str, mark: str = "[secret]") -> str:
-    """The text with ``mark`` in place of every secret; overlapping ones share a mark."""
+    """The text with ``mark`` in place of every secret; overlapping ones share a mark.
+
+    Prose such as "the token: authentication is needed" and code such as ``secret = read(path)`` hold no secret and stay.
+    """
     parts, at = [], 0
     for s in find_secrets(text):
+        if s.kind == "assign" and (harmless := HARMLESS.match(text, s.start)) and harmless.end() == s.end:
+            continue
         if s.start >= at:
             parts += [text[at : s.start], mark]
         at = max(at, s.end)

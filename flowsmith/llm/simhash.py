@@ -12,13 +12,13 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsmith.llm.components import connected_components
+from flowsmith.llm.texts import map_texts
 from flowsmith.session import materialize
 
 SEED = 42
@@ -53,14 +53,10 @@ def fingerprint(text: str, shingle: int = 3) -> int:
 def with_fingerprint(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
     """``(id, fingerprint long)`` of every row; null texts count as empty."""
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = np.array([fingerprint(t or "", shingle) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": prints.view(np.int64)})
+    def hashed(texts: list[str]) -> list[pa.Array]:
+        return [pa.array(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))]
 
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(hashed, f"id {kind}, fingerprint long")
+    return map_texts(docs, hashed, {"fingerprint": "long"}, id_col, text_col).withColumnRenamed(id_col, "id")
 
 
 def tile_steps(radius: int) -> list[tuple[int, ...]]:

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import ahocorasick
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsmith.llm.texts import map_texts
+
 # Insults that count as whole words in any text, with their weights.
 TERMS = {
     "bastard": 3.0, "bitch": 3.0, "clown": 1.5, "cretin": 3.0, "disgusting": 1.5, "dumbass": 3.5, "fool": 1.0,
@@ -87,7 +89,15 @@ def hit_weights(text: str, matcher: ahocorasick.Automaton) -> list[float]:
             exempt.append((start, end))
         if weight := max(beginning, word if whole else 0.0):
             hits[start] = max(hits.get(start, 0.0), weight)
-    return [w for at, w in hits.items() if not any(a <= at < b for a, b in exempt)]
+    # Hits and exceptions are walked through side by side.
+    exempt.sort()
+    weights, upto, k = [], 0, 0
+    for at, weight in sorted(hits.items()):
+        while k < len(exempt) and exempt[k][0] <= at:
+            upto, k = max(upto, exempt[k][1]), k + 1
+        if at >= upto:
+            weights.append(weight)
+    return weights
 
 
 def toxicity(text: str, matcher: ahocorasick.Automaton) -> tuple[float, int]:
@@ -183,15 +193,12 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), id_col: str =
     other columns are not read.
     """
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(texts: list[str]) -> list[pa.Array]:
         matcher = matcher_for(lexicon)
-        for batch in batches:
-            scored = [toxicity(t or "", matcher) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "score": [s for s, _ in scored], "hits": [h for _, h in scored]})
+        scored = [toxicity(t, matcher) for t in texts]
+        return [pa.array([s for s, _ in scored], pa.float64()), pa.array([h for _, h in scored], pa.int32())]
 
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(score, f"id {kind}, score double, hits int").withColumnRenamed("id", id_col)
+    return map_texts(docs, score, {"score": "double", "hits": "int"}, id_col, text_col)
 
 
 def score_of(text: Column, lexicon: Lexicon = Lexicon()) -> Column:

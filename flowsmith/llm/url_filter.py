@@ -11,13 +11,14 @@ from __future__ import annotations
 import functools
 import re
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flowsmith.llm.texts import map_texts
+
 # Terms that reject a page alone.
 STRICT_TERMS = (
     "adult-dating", "adult-x", "camgirls", "cheap-pills", "escorts", "hardcore", "hentai", "link-farm", "malware",
@@ -125,15 +126,11 @@ def filter_urls(
         verdict = rule.verdict if rule else "block" if rejected else "allow"
         return host, path, rule.name if rule else None, verdict, strict, sorted(soft)
 
-    columns = ["host", "path", "rule", "verdict", "strict_hits", "soft_terms"]
-
-    def judge_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge_all(urls: list[str]) -> list[pa.Array]:
         matcher = matcher_for(vocabulary)
-        for batch in batches:
-            judged = [judge(u or "", matcher) for u in batch["url"]]
-            yield pd.concat([batch[["id"]], pd.DataFrame(judged, columns=columns, index=batch.index)], axis=1)
-
-    rows = pages.select(pages[id_col].alias("id"), pages[url_col].cast("string").alias("url"))
-    kind = rows.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, host string, path string, rule string, verdict string, strict_hits int, soft_terms array<string>"
-    return rows.mapInPandas(judge_all, schema).withColumnRenamed("id", id_col)
+        judged = [judge(u, matcher) for u in urls]
+        kinds = [pa.string()] * 4 + [pa.int32(), pa.list_(pa.string())]
+        return [pa.array([j[k] for j in judged], kind) for k, kind in enumerate(kinds)]
+
+    fields = dict.fromkeys(("host", "path", "rule", "verdict"), "string") | {"strict_hits": "int", "soft_terms": "array<string>"}
+    return map_texts(pages, judge_all, fields, id_col, url_col)
