@@ -41,6 +41,11 @@ def is_private(ip: Column) -> Column:
     return F.coalesce(ip.rlike(PRIVATE_PATTERN), F.lit(False))
 
 
+def in_private_block(ip: Column) -> Column:
+    """True if the text begins like a private address, whatever follows (pools hold octets above 255); never null."""
+    return F.coalesce(ip.rlike(r"^(?:10|172\.(?:1[6-9]|2[0-9]|3[01])|192\.168)\."), F.lit(False))
+
+
 def private_block(ip: Column) -> Column:
     """'10', '172' or '192.168' for a private address, else null."""
     return (

@@ -11,7 +11,7 @@ unmarked run that readers ignore. There are these kinds of runs:
 * A *build* holds a whole day. The latest one with both classes replaces what the day held before. A *base* does the
   same but lets earlier additions stay.
 * An *addition*, such as a stream's batch, joins what its days hold.
-* A *merge* holds the rows of other runs in fewer files. It stands in for them as long as all of them still count.
+* A *merge* holds the rows of other runs in fewer files, or with new addresses. It stands in for them as long as all of them still count.
 
 A reader decides once which runs it reads. Nothing is overwritten, so it can finish on those files whatever is written
 meanwhile. A day is *stored* once it has a build; additions alone can be read but don't keep a day from being built.
@@ -220,7 +220,15 @@ class DayStore:
         wanted = F.create_map(*[F.lit(x) for (d, c), (_, n) in parts.items() for x in (f"{c}/{d}", int(n))])
         part = F.pmod(F.xxhash64("_file", "_position"), wanted[F.concat_ws("/", "traffic_class", "capture_day")])
         dealt = flows.where(F.col("capture_day").isin(*days)).repartition(len(parts), *PARTITIONS, part)
-        found = self._write(new_run_id(), dealt.drop("_file", "_bytes", "_position"))
+        return self.rewrite(dealt.drop("_file", "_bytes", "_position"), days, stored)
+
+    def rewrite(self, rows: DataFrame, days: list[str], stored: dict[str, dict]) -> dict[tuple[str, str], int]:
+        """Let ``rows`` stand in for what ``days`` held in ``stored`` (from ``stored_days``), row for row.
+
+        Flows added to the days since then stay beside them. A day built anew since then keeps its new build.
+        Until all rows are written, readers find the old ones. Returns rows written per (day, class).
+        """
+        found = self._write(new_run_id(), rows)
         sources = {d: sorted({leaf for k, r in stored[d]["runs"].items() for leaf in (r["merged"] or [k])}) for d in days}
         self._complete(found, found.counts, None, MERGE, sources)
         return found.counts
