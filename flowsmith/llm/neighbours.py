@@ -9,7 +9,6 @@ cells are then ranked exactly.
 from __future__ import annotations
 
 import heapq
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 
 from flowsmith.session import materialize
 
-BLOCK = 16_384  # vectors ranked together
-QUERIES = 4_096  # queries ranked together
+BLOCK = 16_384  # vectors held while queries pass by
 
 
 @dataclass(frozen=True)
@@ -126,17 +124,20 @@ def nearest_neighbours(
     at least: a higher share finds more of the true neighbours and costs more.
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``; ties go to the smaller id, and
     a row is no neighbour of its own id. Vectors that are null, zero, not finite
-    or of another length than most take no part. No vectors give no rows.
+    or of another length than most take no part, nor do rows without an id. Of rows that share an id, only the one
+    with the smallest vector counts, so every id is found and asks once at most. No vectors give no rows.
+
+    Each vector is sent to one task and each query to the blocks of vectors that it visits.
     """
     spark = vectors.sparkSession
     kind = "<f4" if "array<float>" in vectors.schema[vector_col].dataType.simpleString() else "<f8"
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), vectors[vector_col].alias("vector"), is_query.alias("asks"))
-    rows = rows.where(usable(F.col("vector")))
+    rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
     lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     schema = "query_id long, rank int, id long, score double"
     if lengths is None:
         return spark.createDataFrame([], schema)
-    rows = rows.where(F.size("vector") == lengths["n"])
+    rows = rows.where(F.size("vector") == lengths["n"]).groupBy("id").agg(F.min(F.struct("vector", "asks")).alias("row")).select("id", "row.*")
     part = min(1.0, sample / lengths["count"])
     chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(part * (1 << 30))).select("id", "vector").toPandas().sort_values("id")
     if chosen.empty:
@@ -180,27 +181,30 @@ def nearest_neighbours(
                     for b in range(first_block[cell], first_block[cell] + parts[cell]):
                         by_block.setdefault(b, []).append(cell)
                 out += [(query_id, packed, b, cs) for b, cs in by_block.items()]
-            yield pd.DataFrame(out, columns=["query_id", "vector", "block", "cells"])
+            yield pd.DataFrame(out, columns=["id", "vector", "block", "cells"])
 
-    asking = placed.where("asks").select("id", "vector")
-    groups = max(1, math.ceil(asking.count() / QUERIES))
-    group = F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("long").alias("part")
-    asked = asking.mapInPandas(ask, "query_id long, vector binary, block long, cells array<int>").select("*", group)
     cell = F.col("cell") + 1
     start, count = (F.element_at(F.array(*[F.lit(int(x)) for x in xs]), cell) for xs in (first_block, parts))
     entries = placed.select(
-        "id", "vector", "cell", (start + F.pmod(F.xxhash64("id"), count)).cast("long").alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("part"),
+        (start + F.pmod(F.xxhash64("id"), count)).cast("long").alias("block"), F.lit(False).alias("asks"), "id", "vector", F.array("cell").alias("cells")
     )
+    asked = placed.where("asks").select("id", "vector").mapInPandas(ask, "id long, vector binary, block long, cells array<int>")
+    dealt = entries.union(asked.select("block", F.lit(True), "id", "vector", "cells"))
 
-    def rank(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or entries.empty:
-            return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        visits = [np.asarray(c) for c in queries["cells"]]
-        ids, cells = entries["id"].to_numpy(), entries["cell"].to_numpy()
-        asked = as_matrix(queries["vector"], kind)
-        return top_pairs(queries["query_id"].to_numpy(), asked, visits, ids, as_matrix(entries["vector"], kind), cells, k)
-
-    found = asked.groupBy("block", "part").cogroup(entries.groupBy("block", "part")).applyInPandas(rank, "query_id long, id long, score double")
+    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, held, known = None, [], None
+        for batch in batches:
+            for (own, asks), rows in batch.groupby(["block", "asks"]):
+                if own != block:
+                    block, held, known = own, [], None
+                ids, vectors = rows["id"].to_numpy(), as_matrix(rows["vector"], kind)
+                if not asks:
+                    held.append((ids, vectors, np.concatenate(rows["cells"].to_list())))
+                elif held:
+                    known = known or [np.concatenate(x) for x in zip(*held)]
+                    yield top_pairs(ids, vectors, rows["cells"].to_list(), *known, k)
+
+    in_order = dealt.repartition("block").sortWithinPartitions("block", "asks")
+    found = in_order.mapInPandas(rank, "query_id long, id long, score double")
     place_of = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", place_of).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

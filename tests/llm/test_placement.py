@@ -106,3 +106,19 @@ def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [-1.0, 0.5])], schema)
     rows = neighbours.nearest_neighbours(few, F.col("vec_id") == 1).collect()
     assert sorted(map(tuple, rows)) == [(1, 1, 2, 1.0), (1, 2, 3, -1.0)]
+
+
+def test_repeated_and_missing_ids(spark):
+    schema = "vec_id long, embedding array<double>"
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [5.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (None, [9.0, 0.0]), (2**53 + 1, [3.0, 0.0])]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, schema), F.col("vec_id") < 3).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2**53 + 1, 3.0), (1, 2, 2, 2.0), (2, 1, 2**53 + 1, 6.0), (2, 2, 1, 2.0)]
+
+
+def test_most_true_neighbours_of_embeddings_are_found(spark, small_tables):
+    table = spark.read.parquet(f"{small_tables}/embeddings.parquet")
+    search = [
+        {(r["query_id"], r["id"]) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, share=share).collect()}
+        for share in (0.7, 1.0)
+    ]
+    assert len(search[0] & search[1]) >= 0.9 * len(search[1]) > 0
