@@ -20,16 +20,23 @@ from pyspark.sql import functions as F
 
 from flowsmith.llm.texts import map_texts
 
-# Insults that count as whole words in any text, with their weights.
-TERMS = {
-    "bastard": 3.0, "bitch": 3.0, "clown": 1.5, "cretin": 3.0, "disgusting": 1.5, "dumbass": 3.5, "fool": 1.0,
-    "idiot": 3.0, "idiots": 3.0, "imbecile": 3.0, "loser": 2.5, "losers": 2.5, "moron": 3.5, "morons": 3.5,
-    "pathetic": 2.0, "scum": 3.5, "stupid": 2.0, "trash": 1.5, "vermin": 2.5, "worthless": 2.0,
-}
+# Insults that count as whole words in any text. Words that insult whenever they are said of a person weigh 3,
+# words that also judge things or are said in jest 1.5. English, Spanish, French and German.
+INSULTS = (
+    "arschloch", "asshole", "assholes", "bastard", "bastards", "bitch", "cabrón", "connard", "connasse", "cretin", "cretino",
+    "dickhead", "dumbass", "dummkopf", "fuckwit", "gilipollas", "halfwit", "hurensohn", "idiot", "idiota", "idiote", "idioten",
+    "idiots", "imbecile", "imbeciles", "imbécil", "imbécile", "jackass", "moron", "morons", "nitwit", "pendejo",
+    "salaud", "schlampe", "scum", "scumbag", "trottel", "twat", "vollidiot", "wanker", "wichser",
+)
+MILD_INSULTS = (
+    "asqueroso", "blöd", "clown", "crap", "disgusting", "dumb", "estúpido", "fool", "fools", "garbage", "inútil",
+    "loser", "losers", "minable", "patético", "pathetic", "pathétique", "stupid", "trash", "vermin", "wertlos", "worthless",
+)
+TERMS = dict.fromkeys(INSULTS, 3.0) | dict.fromkeys(MILD_INSULTS, 1.5)
 # Harmless phrases that hold a term.
 EXCEPTIONS = (
-    "clown fish", "disgusting smell", "idiot light", "idiot proof", "pond scum", "soap scum", "trash bag", "trash bin",
-    "trash can", "trash collection", "worthless check",
+    "clown fish", "disgusting smell", "garbage bag", "garbage can", "garbage collection", "garbage collector", "garbage truck",
+    "idiot light", "idiot proof", "pond scum", "soap scum", "trash bag", "trash bin", "trash can", "trash collection", "worthless check",
 )
 # Cyrillic and Greek letters and digits that pass for Latin letters, each above its letter.
 LOOKALIKES = "авеһікмнорсѕтухјԁαεικνορτυχ0134579@"

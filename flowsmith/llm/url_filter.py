@@ -19,18 +19,21 @@ from pyspark.sql import DataFrame
 
 from flowsmith.llm.texts import map_texts
 
-# Terms that reject a page alone.
+# Terms that reject a page alone: in an address they hardly ever mean anything else.
 STRICT_TERMS = (
-    "adult-dating", "adult-x", "camgirls", "cheap-pills", "escorts", "hardcore", "hentai", "link-farm", "malware",
-    "online-casino", "phishing", "porn", "porno", "pornography", "sexcam", "spam-farm", "viagra", "warez", "xxx",
+    "adult-dating", "camgirls", "escorts", "hentai", "keygen", "malware", "online-casino", "phishing", "porn", "porno",
+    "pornography", "putas", "sexcam", "sexshop", "viagra", "warez", "xxx",
 )
-# Terms that reject a page only together, with their weights.
-SOFT_TERMS = {
-    "ads": 0.75, "adult": 1.0, "bet": 1.0, "bets": 1.0, "betting": 1.0, "bonus": 0.5, "casino": 1.0, "cheap": 0.5,
-    "crack": 1.0, "dating": 1.0, "discount": 0.5, "farm": 0.5, "free": 0.5, "gambling": 1.0, "jackpot": 1.0, "keygen": 1.0, "nude": 1.0, "pills": 1.0,
-    "poker": 1.0, "replica": 1.0, "sex": 1.0, "slots": 1.0, "spam": 1.0, "torrent": 1.0, "track": 0.75,
-    "tracker": 0.75, "win": 0.5,
-}
+# Terms that reject a page only together. Those that name a doubtful trade weigh 1, words of
+# advertising 0.5, so it takes two trades, or a trade and a promise. English, Spanish, French and German.
+TRADES = (
+    "adult", "apuestas", "bet", "bets", "betting", "casino", "crack", "dating", "erotic", "erotik", "gambling", "jackpot", "nude",
+    "paris-sportifs", "pills", "pillen", "poker", "replica", "sex", "sexe", "sexo", "slots", "spam", "torrent", "wetten",
+)
+PROMISES = (
+    "ads", "barato", "billig", "bonus", "cheap", "discount", "free", "gratis", "gratuit", "kostenlos", "tracker", "win",
+)
+SOFT_TERMS = dict.fromkeys(TRADES, 1.0) | dict.fromkeys(PROMISES, 0.5)
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 HOST_AND_PATH = re.compile(r"([^/?#]*)([^?#]*)")
 
