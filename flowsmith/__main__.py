@@ -16,6 +16,7 @@ from flowsmith.plans.capture_folder import load_folder
 from flowsmith.plans.features import write_feature_snapshot
 from flowsmith.plans.ingest import DEFAULT_SALT, load_pools, load_sources
 from flowsmith.plans.runs import command_line_run
+from flowsmith.session import temporary_folders
 from flowsmith.sources.days import TEXT, TYPED
 from flowsmith.sources.store import DayStore
 
@@ -34,14 +35,15 @@ def main(argv: list[str] | None = None) -> dict:
 
     # No web UI: a batch run needs no listening port; use the event log for stage times.
     spark = SparkSession.builder.appName("flowsmith").config("spark.ui.enabled", "false").getOrCreate()
-    if args.landing:
-        sources, pools = load_folder(spark, args.tables, args.landing)
-    else:
-        sources, pools = load_sources(spark, args.tables), load_pools(spark, args.tables)
-    days = args.days or sorted(d for d, form in sources.forms().items() if form in (TYPED, TEXT))
-    report = command_line_run(sources, pools, DayStore(spark, args.store), days, args.force, args.sample, args.salt)
-    if args.features and report.features is not None:
-        write_feature_snapshot(report.features, args.features)
+    with temporary_folders(spark):
+        if args.landing:
+            sources, pools = load_folder(spark, args.tables, args.landing)
+        else:
+            sources, pools = load_sources(spark, args.tables), load_pools(spark, args.tables)
+        days = args.days or sorted(d for d, form in sources.forms().items() if form in (TYPED, TEXT))
+        report = command_line_run(sources, pools, DayStore(spark, args.store), days, args.force, args.sample, args.salt)
+        if args.features and report.features is not None:
+            write_feature_snapshot(report.features, args.features)
     for name, value in report.counts.items():
         print(f"{name}: {value}")
     return report.counts

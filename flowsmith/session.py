@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,9 @@ from pyspark.sql import functions as F
 # larger tables take a shuffle join instead.
 BROADCAST_BYTE_LIMIT = 128 << 20
 
+# Work folders made in the innermost open ``temporary_folders`` block of this thread.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, from ``spark.checkpoint.dir``.
@@ -33,7 +39,35 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one job run."""
-    return f"{shared_root(spark)}/flowsmith/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/flowsmith/{purpose}-{uuid.uuid4().hex[:12]}"
+    if (made := _made.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made in the block once it is complete.
+
+    DataFrames built in the block may read those folders, so write what is still
+    needed to a place of your own, or to a ``work_dir`` made before the block. A block
+    that fails leaves its folders, to look into or to go on from.
+    """
+    outer = _made.set([])
+    try:
+        yield
+        done = _made.get()
+    finally:
+        _made.reset(outer)
+    for folder in done:
+        remove_folder(spark, folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> bool:
+    """Delete a folder that this run has made; False if there was none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(path) and files.delete(path, True)
 
 
 def lookup_side(small: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsmith.functions.labels import ATTACK, BENIGN
+from flowsmith.session import remove_folder
 from flowsmith.sources.tables import ROW_FILE, ROW_ID, ROW_POS, with_row_position
 
 CLASSES = (BENIGN, ATTACK)
@@ -245,10 +246,9 @@ class DayStore:
             live = stored[row["capture_day"]]["runs"]
             replaced_at = max(r["written_at"] for r in live.values())
             if row["run_id"] in self.own_runs and row["run_id"] not in live and replaced_at <= now - retention:
-                path = self.spark._jvm.org.apache.hadoop.fs.Path(self.day_path(row["run_id"], row["capture_day"]))
-                files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-                if files.exists(path) and files.delete(path, True):
-                    removed.append(path.toString())
+                path = self.day_path(row["run_id"], row["capture_day"])
+                if remove_folder(self.spark, path):
+                    removed.append(path)
         return removed
 
     # -- reading -------------------------------------------------------------
