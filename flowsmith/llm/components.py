@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsmith.llm.hot_keys import join_hot
 from flowsmith.session import materialize
 
 
@@ -21,10 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (now := _checksum(edges)) != state:
         state = now
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        joined = edges.join(least, "a")
+        # The centre of a large group has a large share of all neighbours.
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"), F.count_if(F.col("b") > F.col("a")).alias("n"))
+        larger = join_hot(both.where("b > a"), least, "a", now[0])
+        edges = larger.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        joined = join_hot(edges, least, "a", now[0])
         edges = (
             joined.where("b <> m")
             .select(F.col("b").alias("a"), F.col("m").alias("b"))

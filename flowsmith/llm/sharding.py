@@ -98,13 +98,15 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     ``id_col``, ``size``, ``text_crc32``, ``shard`` and ``slot`` (gapless from 0 in the shard).
     A null text has size 1 and belongs with the empty ones. A group larger
     than a fair share fits no shard and is split into parts. Repeated rows
-    take a slot each. No rows give no shards.
+    take a slot each, and so do rows without an id. No rows give no shards.
     """
     spark = docs.sparkSession
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     rows = materialize(
         docs.select(
             docs[id_col].alias("id"),
+            # Rows without an id are told apart by their place, so that they spread like the others.
+            F.when(docs[id_col].isNull(), F.monotonically_increasing_id()).alias("place"),
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             # Texts of equal hash stay together; a collision only joins two groups.
@@ -114,7 +116,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     )
     total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     fair, small = total / shards, total / ITEMS
-    part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(PARTS)).cast("int")
+    part = F.pmod(F.xxhash64("id", "place", F.lit(1)), F.lit(PARTS)).cast("int")
     bundle = F.pmod("text_hash", F.lit(ITEMS)).cast("int")
 
     groups = rows.groupBy("text_hash").agg(F.sum("size").alias("size"))
@@ -145,20 +147,20 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
         .join(by_group.withColumnRenamed("text_hash", "g"), F.expr("text_hash = g and row_part <=> part"), "left")
         .join(by_bundle, "bundle", "left")
         .withColumn("shard", F.coalesce("group_shard", "bundle_shard"))
-        .select("id", "size", "text_crc32", "shard")
+        .select("id", "place", "size", "text_crc32", "shard")
     )
     return numbered(chosen, math.ceil(count / ROWS_PER_RUN)).withColumnRenamed("id", id_col)
 
 
 def numbered(rows: DataFrame, runs: int) -> DataFrame:
     """Add ``slot``: number the rows of a shard in runs by hash, then add the sizes of the runs before."""
-    rows = rows.withColumn("run", F.pmod(F.xxhash64("id"), F.lit(max(1, runs))))
+    rows = rows.withColumn("run", F.pmod(F.xxhash64("id", "place"), F.lit(max(1, runs))))
     sizes = rows.groupBy("shard", "run").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    in_run = F.row_number().over(Window.partitionBy("shard", "run").orderBy("id", "text_crc32"))
+    in_run = F.row_number().over(Window.partitionBy("shard", "run").orderBy("id", "place", "text_crc32"))
     return (
-        rows.withColumn("place", in_run)
+        rows.withColumn("in_run", in_run)
         .join(starts, ["shard", "run"])
-        .select("id", "size", "text_crc32", "shard", (F.col("first") + F.col("place") - 1).cast("long").alias("slot"))
+        .select("id", "size", "text_crc32", "shard", (F.col("first") + F.col("in_run") - 1).cast("long").alias("slot"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsmith.llm.components import connected_components
+from flowsmith.llm.hot_keys import join_hot
 from flowsmith.llm.texts import map_texts
 from flowsmith.session import materialize
 
@@ -168,12 +169,12 @@ def near_duplicates(
     others. Repeated rows give repeated rows of one component.
     """
     prints = materialize(with_fingerprint(docs, shingle, id_col, text_col), "fingerprints")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("n")), "distinct-fingerprints")
     groups = connected_components(links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     linked = distinct.join(groups, "fingerprint")
-    firsts = linked.groupBy("root").agg(F.min("first").alias("component"))
-    components = linked.join(firsts, "root").select("fingerprint", "component")
+    firsts = linked.groupBy("root").agg(F.min("first").alias("component"), F.count("*").alias("n"))
+    components = join_hot(linked.select("fingerprint", "root"), firsts, "root", distinct.count()).select("fingerprint", "component")
     found = distinct.join(components, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component")
+        "fingerprint", F.coalesce("component", "first").alias("component"), "n"
     )
-    return prints.join(found, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component")
+    return join_hot(prints, found, "fingerprint", prints.count()).select(F.col("id").alias(id_col), "fingerprint", "component")

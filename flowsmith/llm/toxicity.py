@@ -44,8 +44,7 @@ LETTERS = "abehikmhopcstyxjdaeikvoptuxoieastga"
 
 EVIDENCE = 12.0  # least log-likelihood gain for a learned term
 HEAVIEST = 4.0
-SHORTEST, LONGEST = 3, 12  # letters of a learned word beginning
-MOST_TERMS = 5_000
+SHORTEST = 3  # letters of a learned word beginning
 USUAL_LENGTH = 1_000  # characters from which a text needs more hits for the same score
 
 
@@ -119,6 +118,8 @@ def learn_lexicon(
     labels: DataFrame,
     toxic_sample: int = 2_000,
     clean_sample: int = 6_000,
+    longest: int = 12,
+    most_terms: int = 5_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -127,7 +128,8 @@ def learn_lexicon(
 
     About ``toxic_sample`` and ``clean_sample`` labelled documents are read whole. A
     beginning counts once for each different pair of neighbouring words, so
-    that a passage copied often weighs no more than one text. Without labels,
+    that a passage copied often weighs no more than one text. Beginnings have up to
+    ``longest`` letters, and the ``most_terms`` with the most evidence are weighed. Without labels,
     or without clear evidence, the standard lexicon stays as it is.
     """
     marked = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("toxic")).where("toxic in (0, 1)")
@@ -145,7 +147,7 @@ def learn_lexicon(
             F.transform(
                 "w",
                 lambda x, i: F.struct(
-                    F.substring(x, 1, LONGEST).alias("word"),
+                    F.substring(x, 1, longest).alias("word"),
                     F.xxhash64(F.get("w", i - 1), F.get("w", i + 1)).alias("around"),
                 ),
             )
@@ -176,7 +178,7 @@ def learn_lexicon(
         .select("term", "t", odds.alias("odds"), gain.alias("gain"))
         .where(F.col("gain") >= EVIDENCE)
         .orderBy(F.desc("gain"), "term")
-        .limit(MOST_TERMS)
+        .limit(most_terms)
         .collect()
     )
     longer: dict[str, int] = {}  # most uses of one longer term

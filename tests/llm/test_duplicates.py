@@ -12,7 +12,7 @@ import xxhash
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from flowsmith.llm import exact_dedup, simhash
+from flowsmith.llm import exact_dedup, hot_keys, simhash
 from flowsmith.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, id string, digest string"
@@ -136,6 +136,25 @@ def test_components_of_paths_stars_and_rings(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+@pytest.mark.parametrize("share", [1000, 3])
+def test_hot_and_other_keys_are_joined(spark, monkeypatch, share):
+    monkeypatch.setattr(hot_keys, "HOT_SHARE", share)
+    rows = [(1, i) for i in range(40)] + [(k, k) for k in range(2, 22)]
+    lookup = [(1, "a", 40), *((k, f"b{k}", 1) for k in range(2, 22))]
+    found = hot_keys.join_hot(
+        spark.createDataFrame(rows, "key long, row long"), spark.createDataFrame(lookup, "key long, value string, n long"), "key", 60
+    )
+    named = {k: v for k, v, _ in lookup}
+    assert sorted(map(tuple, found.collect())) == sorted((k, r, named[k]) for k, r in rows)
+
+
+def test_components_do_not_depend_on_what_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "HOT_SHARE", 3)
+    edges = [(999, i) for i in range(60)] + [(i, i + 1) for i in range(1000, 1030)]
+    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == [(i, 0) for i in range(60)] + [(999, 0)] + [(i, 1000) for i in range(1000, 1031)]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.deduplicate(empty).count() == 0

@@ -60,6 +60,16 @@ def test_shards_are_even_and_keep_groups(spark, monkeypatch, run):
     assert all(len(where) == 1 for text, where in groups.items() if not text.startswith("copied"))
 
 
+def test_rows_without_an_id_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_RUN", 20)
+    docs = spark.createDataFrame([(None, "copied text")] * 400 + [(i, f"text {i}") for i in range(400)], "doc_id long, text string")
+    rows = sharding.shard_documents(docs, shards=8).collect()
+    slots = {s: sorted(r["slot"] for r in rows if r["shard"] == s) for s in range(8)}
+    assert len(rows) == 800 and all(found == list(range(len(found))) for found in slots.values())
+    sizes = [sum(r["size"] for r in rows if r["shard"] == s) for s in range(8)]
+    assert max(sizes) < 1.05 * sum(sizes) / 8
+
+
 def test_no_documents_give_no_shards(spark):
     assert sharding.shard_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
