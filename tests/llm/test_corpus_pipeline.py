@@ -57,3 +57,16 @@ def test_keeps_one_near_copy_where_ids_are_shared_or_missing(spark, tmp_path):
 def test_stages_take_an_empty_table(spark, tmp_path, stage):
     write_tables(spark, str(tmp_path), [])
     assert stage[1](spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path)).count() == 0
+
+
+def test_a_run_leaves_only_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowsmith.session.shared_root", lambda spark: str(tmp_path / "shared"))
+    write_tables(spark, str(tmp_path), ["some words to keep", "some words to keep", "you moron, you idiot", None])
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r["doc_id"] for r in packed.collect()} == {0, 3}
+    assert len(list((tmp_path / "shared" / "flowsmith").iterdir())) == 1
+
+
+def test_columns_of_any_name_pass_the_near_duplicate_stage(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one text", 7, "x")], "doc_id long, text string, row_key long, row string")
+    assert [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()] == [(1, "one text", 7, "x")]
