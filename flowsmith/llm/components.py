@@ -24,9 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         # The centre of a large group has a large share of all neighbours.
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"), F.count_if(F.col("b") > F.col("a")).alias("n"))
-        larger = join_hot(both.where("b > a"), least, "a", now[0])
-        edges = larger.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        larger = join_hot(both.where("b > a"), materialize(least, "least-neighbours"), "a", now[0])
+        # Joins read each side several times, so every side is written first: nested, their plans would multiply.
+        edges = materialize(larger.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "links")
+        least = materialize(edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), "least-neighbours")
         joined = join_hot(edges, least, "a", now[0])
         edges = (
             joined.where("b <> m")

@@ -171,10 +171,12 @@ def near_duplicates(
     prints = materialize(with_fingerprint(docs, shingle, id_col, text_col), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("n")), "distinct-fingerprints")
     groups = connected_components(links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    linked = distinct.join(groups, "fingerprint")
+    # Each side of the joins below is read several times: written first, their plans don't multiply.
+    linked = materialize(distinct.join(groups, "fingerprint"), "linked-fingerprints")
     firsts = linked.groupBy("root").agg(F.min("first").alias("component"), F.count("*").alias("n"))
     components = join_hot(linked.select("fingerprint", "root"), firsts, "root", distinct.count()).select("fingerprint", "component")
     found = distinct.join(components, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component"), "n"
     )
+    found = materialize(found, "fingerprint-groups")
     return join_hot(prints, found, "fingerprint", prints.count()).select(F.col("id").alias(id_col), "fingerprint", "component")

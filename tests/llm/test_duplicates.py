@@ -12,7 +12,7 @@ import xxhash
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from flowsmith.llm import exact_dedup, hot_keys, simhash
+from flowsmith.llm import components, exact_dedup, hot_keys, simhash
 from flowsmith.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, id string, digest string"
@@ -155,6 +155,20 @@ def test_components_do_not_depend_on_what_is_hot(spark, monkeypatch):
     assert sorted(map(tuple, got)) == [(i, 0) for i in range(60)] + [(999, 0)] + [(i, 1000) for i in range(1000, 1031)]
 
 
+def test_plans_of_near_duplicates_stay_short(docs, monkeypatch):
+    """Spark's driver keeps each plan and its broadcast tables in memory while a step runs."""
+    joins = []
+
+    def counted(df, purpose, write=simhash.materialize):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return write(df, purpose)
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "materialize", counted)
+    counted(simhash.near_duplicates(docs), "found")
+    assert max(joins) <= 8
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.deduplicate(empty).count() == 0
