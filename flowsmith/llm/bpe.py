@@ -137,11 +137,13 @@ class _Memo(dict):
 
     When half the bound is reached, the entries retire to ``older``; those in
     use come back from there, the others are forgotten with the next change.
+    ``pieces`` holds words that stood side by side without a space, such as one and its comma.
     """
 
     def __init__(self, table: MergeTable, lead: str, most: int):
         self.table, self.lead, self.most = table, lead, most
         self.older: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
         packed = self.older.get(text)
@@ -163,8 +165,14 @@ class _Memo(dict):
 
     def _word(self, word: str) -> bytes:
         """A word with others behind it, such as a comma, is often known by itself."""
-        known = self.get(word[len(self.lead) :]) if word.startswith(self.lead) else None
-        return known or self._encode(word)
+        known = self.pieces.get(word) or (self.get(word[len(self.lead) :]) if word.startswith(self.lead) else None)
+        if known is None:
+            known = self._encode(word)
+            if len(self.pieces) >= self.most // 8:
+                self.pieces.clear()
+            if len(word) <= 64:
+                self.pieces[word] = known
+        return known
 
 
 class Encoder:

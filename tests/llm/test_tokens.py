@@ -52,6 +52,15 @@ def test_encodes_and_decodes_like_the_library(content, library, odd_docs):
         assert rows[i]["decoded"] == library.decode(expected, skip_special_tokens=False)
 
 
+def test_signs_behind_words_are_merged_once(content, library, monkeypatch):
+    encoder, merged = bpe.Encoder(content), []
+    merge = encoder.table.encode_word
+    monkeypatch.setattr(encoder.table, "encode_word", lambda word: merged.append(word) or merge(word))
+    text = "one (two), three (four), five (two)!), six (four)!),"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids_of(library, text)
+    assert len(merged) == len(set(merged))
+
+
 def test_blocks_of_any_size_give_the_same_ids(content, library, monkeypatch):
     encoder, rng = bpe.Encoder(content), random.Random(7)
     monkeypatch.setattr(bpe, "BLOCK", 8)
