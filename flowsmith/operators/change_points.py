@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsmith.session import materialize
+
 
 def change_points(hourly: DataFrame, key: str, hours: int = 6, least_score: float = 6.0, least_factor: float = 2.0) -> DataFrame:
     """Hours at which the level of ``key`` jumps or drops and stays there for some hours.
@@ -17,6 +19,8 @@ def change_points(hourly: DataFrame, key: str, hours: int = 6, least_score: floa
 
     Returns key, changed_at, level_before and level_after (flows an hour) and score (negative for a drop).
     """
+    # Read several times below, but counted from the flows just once.
+    hourly = materialize(hourly, "hourly-flows")
     # One row per hour of the whole capture, so numbering them in one task is cheap.
     clock = hourly.select("hour").distinct().withColumn("_at", F.row_number().over(Window.orderBy("hour")).cast("long"))
     last = clock.agg(F.max("_at").alias("_last"))

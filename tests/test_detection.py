@@ -37,6 +37,12 @@ def test_no_traffic_has_no_changes(spark):
     assert change_points(spark.createDataFrame([], "port long, hour timestamp_ntz, flows long"), "port").isEmpty()
 
 
+def test_flows_are_counted_once_for_all_steps(spark, tiny_tables):
+    """The changes come from counts an hour, so their plan doesn't read the flows again."""
+    found = detection.port_change_points(spark, tiny_tables)
+    assert not [f for f in found.inputFiles() if "flow_records" in f]
+
+
 def test_scores_find_attacks_and_ignore_labels(spark, small_tables):
     scored = detection.unusual_flows(spark, small_tables)
     assert scored.where("score is null or isnan(score) or score = double('infinity')").isEmpty()
