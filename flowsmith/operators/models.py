@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -9,6 +10,21 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsmith.session import col, materialize
+
+ROWS_PER_TASK = 250_000  # training rows that one task holds; a forest of 40 trees takes about 400 bytes for each
+
+
+def training_rows(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once and dealt out so that no task holds many more than ``ROWS_PER_TASK``.
+
+    Training reads its rows many times and keeps them in memory unpacked, where a
+    part of a well packed file can take more than ten times its size.
+    """
+    rows = materialize(rows, "training-rows")
+    parts = math.ceil(rows.count() / ROWS_PER_TASK)
+    return rows.repartition(parts) if parts > 1 else rows
+
 
 def odd_landing(landed_at: str = "landed_at") -> Column:
     """True when the landing time in microseconds since 1970-01-01 00:00 is odd."""
@@ -26,9 +42,8 @@ def train_forest(
     data: DataFrame, features: list[str], target: str, held_out: Column, trees: int = 40, depth: int = 8, seed: int = 42
 ) -> Evaluation:
     """Fit a random forest on the rows where ``held_out`` is false; predict the others."""
-    assembled = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep").transform(
-        data.withColumn("_test", held_out)
-    )
+    rows = training_rows(data.select(*map(col, features), target, held_out.alias("_test")))
+    assembled = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep").transform(rows)
     train = assembled.where(~F.col("_test"))
     test = assembled.where(F.col("_test"))
     forest = RandomForestClassifier(

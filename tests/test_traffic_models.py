@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from flowsmith.operators import models
 from flowsmith.operators.embeddings import address_embeddings
 from flowsmith.plans.enrichment import enriched_typed_days
 from flowsmith.plans.leakage import address_leakage_report
@@ -64,3 +65,24 @@ def test_alerts_are_right_and_never_repeated(spark, small_tables, tmp_path):
     right = sum(r["alert"] == ((r["label"] or "").lower() != "benign") for r in scored[1])
     assert right > max(len(attacks), len(scored[1]) - len(attacks))
     assert sum(r["alert"] for r in attacks) >= len(attacks) / 2
+
+
+def test_no_task_trains_on_too_many_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    dealt = models.training_rows(spark.read.parquet(str(tmp_path / "rows")))
+    held = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 1000 and max(held) <= 200
+
+
+def test_forest_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def target(i):
+        computed.add(1)
+        return float(i % 2)
+
+    rows = spark.range(50).select(F.col("id").cast("double").alias("x"), target("id").alias("y"))
+    found = models.train_forest(rows, ["x"], "y", F.col("x") >= 40, trees=2, depth=2)
+    assert found.predictions.count() == 10 and computed.value == 50
