@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowsmith.functions.labels import drop_header_residue, is_attack
 from flowsmith.functions.values import cleaned_number, is_numeric
+from flowsmith.operators.models import training_rows
 from flowsmith.session import col
 from flowsmith.streaming.common import landing_stream, run_to_end
 
@@ -25,7 +26,7 @@ def with_inputs(flows: DataFrame) -> tuple[DataFrame, list[str]]:
 def save_detector(flows: DataFrame, path: str, trees: int = 40, depth: int = 8, seed: int = 42) -> None:
     """Fit a random forest on labelled flows and keep it at ``path`` for any number of streams."""
     known, inputs = with_inputs(flows)
-    known = known.withColumn("_attack", is_attack("label").cast("double"))
+    known = training_rows(known.select(*inputs, is_attack("label").cast("double").alias("_attack")))
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_attack", numTrees=trees, maxDepth=depth, seed=seed)
     Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="_features"), forest]).fit(known).save(path)
 
