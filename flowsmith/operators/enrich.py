@@ -63,6 +63,7 @@ def assign_addresses(
     attack_col: str = "is_attack",
     attack_sources: bool = True,
     mixed_endpoints: bool = True,
+    uses: int = 1,
 ) -> DataFrame:
     """Replace src_ip / dst_ip by draws from the pools.
 
@@ -73,6 +74,7 @@ def assign_addresses(
     ``attack_sources`` draws attack src_ip from the malicious pool (an empty
     pool leaves the old value); ``mixed_endpoints`` draws every dst_ip and
     benign src_ip from the day's mixed pool. Other columns are untouched.
+    ``uses`` tells how often pools of this size will be looked up, see ``lookup_side``.
     """
     m, g = pools.malicious_size, pools.benign_size
     if isinstance(day_sizes, int):
@@ -107,13 +109,14 @@ def assign_addresses(
     pool_rows = m + g
     table = pools.table
     src_pool = lookup_side(
-        table.select(F.col("kind").alias("_sk"), F.col("idx").alias("_sd"), F.col("ip").alias("_sip")), pool_rows
+        table.select(F.col("kind").alias("_sk"), F.col("idx").alias("_sd"), F.col("ip").alias("_sip")), pool_rows, uses=uses
     )
     dst_pool = lookup_side(
         table.where(F.col("kind") == "benign").select(
             F.col("kind").alias("_dk"), F.col("idx").alias("_dd"), F.col("ip").alias("_dip")
         ),
         g,
+        uses=uses,
     )
     joined = sized.join(src_pool, ["_sk", "_sd"], "left").join(dst_pool, ["_dk", "_dd"], "left")
 
