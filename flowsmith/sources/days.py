@@ -90,7 +90,8 @@ class FlowSources:
             self._parsed = {}
         if key not in self._parsed:
             parsed = parse_text_days(self.text.where(F.col("capture_day").isin(*key)))
-            parsed.rows = materialize(drop_header_residue(parsed.rows), "parsed-text")
+            # Filtered once written: before, each line would be split a second time for the filter.
+            parsed.rows = drop_header_residue(materialize(parsed.rows, "parsed-text"))
             self._parsed[key] = parsed
         return self._parsed[key]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from flowsmith.sources.csv_text import column_name, count_data_lines, merge_orders, parse_text_days
+from flowsmith.sources.csv_text import column_name, count_data_lines, merge_orders, parse_text_days, token_counts
 
 DAY1 = [
     "Dst Port,Protocol,Timestamp,Flow Byts/s,Hdr Len.1,Label",
@@ -132,3 +132,12 @@ def test_quoted_fields_keep_their_column(spark):
     assert {tuple(r)[1:] for r in parsed.flows().collect()} == {
         (80, "a,b", "Benign"), (22, 'say "hi"', "DoS"), (53, None, "Benign"), (443, 'plain "quote" inside', "Benign"), (1, None, "x,"),
     }
+
+
+def test_tokens_are_counted_by_day_and_column(spark):
+    # Split lines made up for the test: two layouts in one day, a short line, and one with a field too many.
+    rows = [("d", 0, ["1", None, "x"]), ("d", 0, ["2.5"]), ("d", 1, ["99999999999999999999", "7", "8"]), ("e", 1, ["-3", "4"])]
+    tokens = spark.createDataFrame(rows, "capture_day string, _layout int, _tok array<string>")
+    assert token_counts(tokens, [["a", "b", "c"], ["b", "a"]]) == {
+        ("d", "a"): (3, 2, 3, 0), ("d", "b"): (1, 0, 0, 2), ("d", "c"): (1, 0, 0, 1), ("e", "b"): (1, 1, 1, 0), ("e", "a"): (1, 1, 1, 0),
+    }
