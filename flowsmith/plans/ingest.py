@@ -153,7 +153,7 @@ def ingest(
     a source keeps its stored data: 'kept'). Without ``force`` a stored day is
     'reused'; otherwise it is 'built' (or 'rebuilt' when forced) with ``salt``.
     A day listed twice is handled once. Raises ``ValueError`` for no days.
-    With ``read_back`` off, only the outcomes are returned (no flows, no counts).
+    With ``read_back`` off, only the outcomes are returned (no flows), and reused days are not counted.
     A day to which only a stream has added flows is built like any other. The build replaces
     those flows, as its source holds them too; ``keep_added`` keeps them, for sources that don't.
     """
@@ -166,8 +166,10 @@ def ingest(
     built = {d for d, held in stored.items() if held["complete"]}
     to_build = [d for d in available if force or d not in built]
     counts: dict[str, int] = {}
-    if available and (to_build or read_back):
-        counts = {r["capture_day"]: r["flows"] for r in sources.flow_counts(available).collect()}
+    if counted := available if read_back else to_build:
+        if to_parse := [d for d in to_build if forms[d] == TEXT]:
+            sources.parsed_text(to_parse)  # their flows are then counted without another look at the lines
+        counts = {r["capture_day"]: r["flows"] for r in sources.flow_counts(counted).collect()}
     build_days(sources, pools, store, to_build, salt, flows_per_day=counts, keep_added=keep_added)
     stored_after = store.stored_days() if to_build else stored
     outcomes = []

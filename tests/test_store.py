@@ -70,6 +70,16 @@ def test_round_trip_and_reuse(spark, tmp_path):
     assert sorted(second.flows.collect()) == sorted(rows)
 
 
+def test_only_days_to_build_are_counted(spark, tmp_path, monkeypatch):
+    sources, pools, store = _setup(spark, tmp_path, ROWS)
+    ingest(sources, pools, store, ["d1"], read_back=False)
+    counted, count = [], FlowSources.flow_counts
+    monkeypatch.setattr(FlowSources, "flow_counts", lambda self, days: counted.extend(days) or count(self, days))
+    result = ingest(sources, pools, store, ["d1", "d2"], read_back=False)
+    assert [o.status for o in result.outcomes] == ["reused", "built"]
+    assert counted == ["d2"]
+
+
 def test_forced_rebuild_replaces_whole_day(spark, tmp_path):
     sources, pools, store = _setup(spark, tmp_path, ROWS)
     ingest(sources, pools, store, ["d1"], salt=42)
