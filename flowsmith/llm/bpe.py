@@ -33,7 +33,7 @@ SPACE_RUN = re.compile(r" \s")
 
 BLOCK = 1 << 16  # characters taken from a text at a time
 MEMO_ENTRIES = 1_400_000  # encoded words kept per Python worker, about 300 MB
-NEVER = 1 << 62
+NEVER = 1 << 29  # above every rank
 
 
 def byte_letters() -> dict[str, int]:
@@ -61,8 +61,16 @@ class MergeTable:
         self.single = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         # (left << 32 | right) -> (rank << 32 | merged), so the least value is the next merge
         self.merge = {vocab[a] << 32 | vocab[b]: rank << 32 | vocab[a + b] for rank, (a, b) in enumerate(pairs)}
-        # The same for two bytes side by side, at 256 * left + right
-        self.first = [self.merge.get(a << 32 | b, NEVER) for a in self.single for b in self.single]
+        # The same for short words, in numbers small enough to be fast: by left part, the rank for each right part
+        nothing: dict[int, int] = {}
+        self.ranks, self.merged = [nothing] * len(self.bytes_of), [0] * len(pairs)
+        for pair, merge in self.merge.items():
+            left, rank = pair >> 32, merge >> 32
+            if self.ranks[left] is nothing:
+                self.ranks[left] = {}
+            self.ranks[left][pair & 0xFFFFFFFF], self.merged[rank] = rank, merge & 0xFFFFFFFF
+        # And for two bytes side by side, at 256 * left + right
+        self.first = [self.ranks[a].get(b, NEVER) for a in self.single for b in self.single]
         self.lookahead = self._lookahead()
 
     def _lookahead(self) -> int:
@@ -95,18 +103,17 @@ class MergeTable:
         """Merge the bytes of one word, the lowest rank first and from the left."""
         if len(data) > 200:
             return self._encode_long(data)
-        get, single, first = self.merge.get, self.single, self.first
+        table, merged, single, first = self.ranks, self.merged, self.single, self.first
         parts = [single[b] for b in data]
         ranks = [first[a << 8 | b] for a, b in zip(data, data[1:])]
         while ranks and (least := min(ranks)) != NEVER:
             i = ranks.index(least)
-            new = least & 0xFFFFFFFF
-            parts[i : i + 2] = [new]
-            del ranks[i]
+            parts[i] = new = merged[least]
+            del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = get(parts[i - 1] << 32 | new, NEVER)
+                ranks[i - 1] = table[parts[i - 1]].get(new, NEVER)
             if i < len(ranks):
-                ranks[i] = get(new << 32 | parts[i + 1], NEVER)
+                ranks[i] = table[new].get(parts[i + 1], NEVER)
         return parts
 
     def _encode_long(self, data: bytes) -> list[int]:
