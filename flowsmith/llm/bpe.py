@@ -34,6 +34,8 @@ SPACE_RUN = re.compile(r" \s")
 BLOCK = 1 << 16  # characters taken from a text at a time
 MEMO_ENTRIES = 1_400_000  # encoded words kept per Python worker, about 300 MB
 NEVER = 1 << 29  # above every rank
+LONG_WORD = 200  # bytes above which a word's merges are found with a heap
+WORD_GROUP = 4_000  # words merged side by side; bounds the memory that merging takes
 
 
 def byte_letters() -> dict[str, int]:
@@ -72,6 +74,11 @@ class MergeTable:
         # And for two bytes side by side, at 256 * left + right
         self.first = [self.ranks[a].get(b, NEVER) for a in self.single for b in self.single]
         self.lookahead = self._lookahead()
+        # The merges as arrays, ordered by pair, to look up many at once
+        merges = np.array([*self.merge.items()], np.int64).reshape(-1, 2)
+        self.pairs, found = merges[merges[:, 0].argsort()].T.copy() if len(merges) else np.array([[-1], [NEVER << 32]])
+        self.pair_ranks = found >> 32
+        self.singles, self.firsts, self.results = (np.array(x, np.int64) for x in (self.single, self.first, self.merged))
 
     def _lookahead(self) -> int:
         """Bytes after a position that can still move the token boundaries before it.
@@ -101,7 +108,7 @@ class MergeTable:
 
     def encode_word(self, data: bytes) -> list[int]:
         """Merge the bytes of one word, the lowest rank first and from the left."""
-        if len(data) > 200:
+        if len(data) > LONG_WORD:
             return self._encode_long(data)
         table, merged, single, first = self.ranks, self.merged, self.single, self.first
         parts = [single[b] for b in data]
@@ -116,6 +123,50 @@ class MergeTable:
                 ranks[i] = table[new].get(parts[i + 1], NEVER)
         return parts
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words, one after the other, and where each word's ids begin and end."""
+        column = pa.array(words, pa.large_string())
+        bounds = np.frombuffer(column.buffers()[1], np.int64, len(words) + 1)
+        data = np.frombuffer(column.buffers()[2] or b"", np.uint8, bounds[-1])
+        out, sizes = np.full(len(data), -1, np.int64), np.diff(bounds)
+        for i in np.flatnonzero(sizes > LONG_WORD).tolist():
+            ids = self.encode_word(words[i].encode())
+            out[bounds[i] : bounds[i] + len(ids)] = ids
+        for i in range(0, len(words), WORD_GROUP):
+            group = slice(bounds[i], bounds[min(i + WORD_GROUP, len(words))])
+            self._merge_group(data[group], sizes[i : i + WORD_GROUP], out[group])
+        return out[out >= 0], np.concatenate([[0], np.cumsum(out >= 0)])[bounds]
+
+    def _merge_group(self, data: np.ndarray, sizes: np.ndarray, out: np.ndarray) -> None:
+        """Write the ids of words to the places where their bytes begin; long words are left out.
+
+        Every round does the next merge of each word that still has one.
+        """
+        short = (sizes > 0) & (sizes <= LONG_WORD)
+        at, sizes = np.flatnonzero(np.repeat(short, sizes)), sizes[short]
+        parts, ranks = self.singles[data[at]], np.full(len(at), NEVER)
+        ranks[:-1] = self.firsts[data[at[:-1]].astype(np.int64) << 8 | data[at[1:]]]
+        ranks[np.cumsum(sizes) - 1] = NEVER  # nothing merges across the end of a word
+        while len(sizes):
+            ends = np.cumsum(sizes)
+            starts = ends - sizes
+            least = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), starts)
+            going = least >> 32 != NEVER
+            i, rank = least[going] & 0xFFFFFFFF, least[going] >> 32
+            parts[i], ranks[i] = self.results[rank], NEVER
+            left, right = i[i > starts[going]], i[i + 2 < ends[going]]
+            ranks[left - 1] = self._ranks(parts[left - 1], parts[left])
+            ranks[right] = self._ranks(parts[right], parts[right + 2])
+            stays = np.repeat(going, sizes)
+            out[at[~stays]] = parts[~stays]
+            stays[i + 1] = False
+            at, parts, ranks, sizes = at[stays], parts[stays], ranks[stays], sizes[going] - 1
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        found = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[found] == pairs, self.pair_ranks[found], NEVER)
+
     def _encode_long(self, data: bytes) -> list[int]:
         """The same merges found with a heap, for words too long to search again and again."""
         get, n = self.merge.get, len(data)
@@ -193,6 +244,28 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         return b"".join(self.stream(text[i : i + BLOCK] for i in range(0, len(text), BLOCK)))
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The same as ``encode`` for each text, but what stands between spaces is encoded once for all of them."""
+        plain = [
+            len(t) <= BLOCK and t[-1:] != " " and not SPACE_RUN.search(t) and not any(s in t for s in self.special)
+            for t in texts
+        ]
+        halves = [t.partition(" ") for t, p in zip(texts, plain) if p]
+        pieces = pc.split_pattern(pa.array([rest for _, space, rest in halves if space], pa.large_string()), " ")
+        numbered = pieces.flatten().dictionary_encode()
+        words = WORDS.findall("".join([" " + p for p in numbered.dictionary.to_numpy(zero_copy_only=False)]))
+        ids, bounds = self.table.encode_words(words)
+        # Each piece begins with the word that has its space
+        bounds = bounds[[*(i for i, word in enumerate(words) if word[0] == " "), len(words)]]
+        which = numbered.indices.to_numpy()
+        starts, sizes = bounds[which], np.diff(bounds)[which]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        packed = ids.astype("<u4")[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        places = (4 * ends[pieces.offsets.to_numpy()]).tolist()
+        tails = (packed[a:b] for a, b in zip(places, places[1:]))
+        short = ((self.bare[first] if first else b"") + (next(tails) if space else b"") for first, space, _ in halves)
+        return [next(short) if p else self.encode(t) for t, p in zip(texts, plain)]
+
     def stream(self, blocks: Iterable[str]) -> Iterator[bytes]:
         """Packed ids of a text that arrives in blocks of any size, each id once it is final."""
         segment, held = _Segment(self), ""

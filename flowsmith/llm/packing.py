@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from flowsmith.llm.bpe import MEMO_ENTRIES, encoder_for, keyed_texts, small_batches
 
 ID_BYTES = 4  # ids are packed as little-endian 32-bit numbers
+TEXT_BYTES = 12_000_000  # text encoded at a time; the more, the fewer words are encoded again
 
 
 @dataclass
@@ -149,9 +150,9 @@ def pack_documents(
                 pa.field("tokens", pa.binary()),
                 *(pa.field(n, pa.int64()) for n in ("doc_tokens", "sequence_id", "offset")),
             ]
-            for part in small_batches(batch):
-                for doc, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
-                    tokens = encoder.encode(text) + end
+            for part in small_batches(batch, TEXT_BYTES):
+                for doc, ids in zip(part.column("id").to_pylist(), encoder.encode_all(part.column("text").to_pylist())):
+                    tokens = ids + end
                     place(packer.add(Piece(doc, 0, tokens, len(tokens) // ID_BYTES)))
                 if rows:
                     yield flush()

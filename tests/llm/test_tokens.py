@@ -61,6 +61,29 @@ def test_signs_behind_words_are_merged_once(content, library, monkeypatch):
     assert len(merged) == len(set(merged))
 
 
+def test_texts_encoded_together_match_the_library(content, library):
+    rng = random.Random(5)
+    signs = ["a", "b", " ", " ", "  ", "\n", "'s", "1", "$", "é", "漢", "\x85", "word", "<|endoftext|>"]
+    texts = ["q a\n", "q ", "q b", "a " + "b" * 201 + " c", *(t or "" for t in ODD_TEXTS)]
+    texts += ["".join(rng.choices(signs, k=rng.randint(0, 20))) for _ in range(2_000)]
+    encoded = bpe.Encoder(content).encode_all(texts)
+    assert [np.frombuffer(e, "<u4").tolist() for e in encoded] == [ids_of(library, t) for t in texts]
+
+
+def test_packing_merges_new_words_together(spark, content, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two three, four"), (2, "one five\nsix two")], "doc_id long, text string").coalesce(1)
+
+    class Table(bpe.MergeTable):
+        def encode_word(self, data: bytes) -> list[int]:
+            assert data == b"one", "only a text's first word is merged by itself"
+            return super().encode_word(data)
+
+    encoder = bpe.Encoder(content)
+    encoder.table.__class__ = encoder.bare.table.__class__ = Table
+    monkeypatch.setattr(packing, "encoder_for", lambda *_: encoder)
+    assert {r["doc_id"] for r in packing.pack_documents(docs, content).collect()} == {1, 2}
+
+
 def test_blocks_of_any_size_give_the_same_ids(content, library, monkeypatch):
     encoder, rng = bpe.Encoder(content), random.Random(7)
     monkeypatch.setattr(bpe, "BLOCK", 8)
