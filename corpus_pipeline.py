@@ -54,7 +54,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is packed like an empty one, as an end mark alone. Repeated rows are packed each.
     """
     # Python workers keep their memo of words beside what earlier stages have left in memory, so it is kept small.
-    return packing.pack_documents(docs, queries.tokenizer_file(), remembered=150_000)
+    return packing.pack_documents(docs, queries.tokenizer_file(), remembered=150_000, text_bytes=4_000_000)
 
 
 STAGES = [

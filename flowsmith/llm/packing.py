@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from flowsmith.llm.bpe import MEMO_ENTRIES, encoder_for, keyed_texts, small_batches
 
 ID_BYTES = 4  # ids are packed as little-endian 32-bit numbers
-TEXT_BYTES = 12_000_000  # text encoded at a time; the more, the fewer words are encoded again
 
 
 @dataclass
@@ -110,6 +109,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     remembered: int = MEMO_ENTRIES,
+    text_bytes: int = 12_000_000,
 ) -> DataFrame:
     """Pack all documents, each followed by ``end_id``, into sequences of ``capacity`` tokens.
 
@@ -119,7 +119,8 @@ def pack_documents(
     sequences of a task are shorter than ``capacity``, and their lengths are
     powers of two. A null or empty text is the end id alone. Repeated rows are
     packed each for itself; no rows give no sequences. A task that runs again
-    over the same rows gives the same sequences.
+    over the same rows gives the same sequences. ``text_bytes`` of text are encoded
+    at a time: more takes less time, less takes less memory.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,7 @@ def pack_documents(
                 pa.field("tokens", pa.binary()),
                 *(pa.field(n, pa.int64()) for n in ("doc_tokens", "sequence_id", "offset")),
             ]
-            for part in small_batches(batch, TEXT_BYTES):
+            for part in small_batches(batch, text_bytes):
                 for doc, ids in zip(part.column("id").to_pylist(), encoder.encode_all(part.column("text").to_pylist())):
                     tokens = ids + end
                     place(packer.add(Piece(doc, 0, tokens, len(tokens) // ID_BYTES)))
